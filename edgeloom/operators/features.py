@@ -66,30 +66,45 @@ def sparse_item_features(feats: ItemFeatures) -> DataFrame:
     return feats.cells.select("movie_node_id", "tagId", "relevance")
 
 
-def _item_cell_maps(feats: ItemFeatures) -> DataFrame:
-    """Per item node: map t_idx -> relevance of its scored cells (NULL map when unscored)."""
+def item_cell_lists(feats: ItemFeatures) -> DataFrame:
+    """Per item node: its scored cells as (t_idx, relevance) structs (NULL when unscored).
+
+    One group per item holds at most one cell per tag, so a group is bounded by the tag count.
+    """
     per_item = feats.cells.groupBy("movie_node_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("t_idx", "relevance"))).alias("cells")
+        F.collect_list(F.struct("t_idx", "relevance")).alias("cells")
     )
     return feats.graph.item_map.select("movie_node_id").join(per_item, "movie_node_id", "left")
 
 
-def _dense(cells_col: str, n_tags: int, missing: float | None) -> F.Column:
-    positions = F.sequence(F.lit(0).cast("long"), F.lit(n_tags - 1).cast("long"))
+def dense_from_cells(cells_col: str, n_tags: int, missing: float | None) -> F.Column:
+    """Dense array of length ``n_tags`` from sparse (t_idx, relevance) cells; gaps get ``missing``.
+
+    The absent positions are found with a hash-based ``array_except``, added as filler cells, and
+    the complete cell list is sorted by position: O(T log T) per item, all JVM-side.
+    """
     fill = F.lit(missing).cast("double")
     if n_tags <= 0:
         return F.array().cast("array<double>")
-    return F.transform(positions, lambda i: F.coalesce(F.try_element_at(F.col(cells_col), i), fill))
+    positions = F.sequence(F.lit(0).cast("long"), F.lit(n_tags - 1).cast("long"))
+    cells = F.col(cells_col)
+    absent = F.array_except(positions, F.transform(cells, lambda c: c["t_idx"]))
+    fillers = F.transform(absent, lambda i: F.struct(i.alias("t_idx"), fill.alias("relevance")))
+    dense = F.transform(F.array_sort(F.concat(cells, fillers)), lambda c: c["relevance"])
+    return F.when(cells.isNull(), F.array_repeat(fill, n_tags)).otherwise(dense)
 
 
 def feature_vectors(feats: ItemFeatures) -> DataFrame:
     """One dense vector per item node: relevance per tag in ascending tagId order, 0 if absent."""
-    return _item_cell_maps(feats).select("movie_node_id", _dense("cells", feats.n_tags, 0.0).alias("x"))
+    return item_cell_lists(feats).select(
+        "movie_node_id", dense_from_cells("cells", feats.n_tags, 0.0).alias("x")
+    )
 
 
 def _long_grid(feats: ItemFeatures, missing: float | None) -> DataFrame:
-    dense = _item_cell_maps(feats).select(
-        "movie_node_id", F.posexplode(_dense("cells", feats.n_tags, missing)).alias("t_idx", "relevance")
+    dense = item_cell_lists(feats).select(
+        "movie_node_id",
+        F.posexplode(dense_from_cells("cells", feats.n_tags, missing)).alias("t_idx", "relevance"),
     )
     return dense.join(feats.tag_side(), "t_idx").select("movie_node_id", "tagId", "relevance")
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgeloom.functions.columns import hash_long, hash_unit
-from edgeloom.operators.graph import undirected_edges
+from edgeloom.operators.graph import RATES, REV_RATES
 
 TRAIN, VAL, TEST = "train", "val", "test"
 SPLITS = (TRAIN, VAL, TEST)
@@ -126,28 +126,44 @@ def edge_split_approx(edges: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
 
 
 def message_edges(split_edges: DataFrame) -> DataFrame:
-    """Edges each split may pass messages over: train and val see train; test sees train + val."""
-    train = split_edges.filter(F.col("split") == TRAIN).select(*EDGE_KEY)
-    val = split_edges.filter(F.col("split") == VAL).select(*EDGE_KEY)
-    return (
-        train.select(F.lit(TRAIN).alias("split"), *EDGE_KEY)
-        .unionByName(train.select(F.lit(VAL).alias("split"), *EDGE_KEY))
-        .unionByName(train.select(F.lit(TEST).alias("split"), *EDGE_KEY))
-        .unionByName(val.select(F.lit(TEST).alias("split"), *EDGE_KEY))
+    """Edges each split may pass messages over: train and val see train; test sees train + val.
+
+    One pass over the split edges: a train row is emitted for all three splits and a val row for
+    test by exploding the list of splits that may see it (no union of repeated scans).
+    """
+    sees = (
+        F.when(F.col("split") == TRAIN, F.array(*[F.lit(s) for s in SPLITS]))
+        .when(F.col("split") == VAL, F.array(F.lit(TEST)))
+    )
+    return split_edges.filter(F.col("split").isin(TRAIN, VAL)).select(
+        F.explode(sees).alias("split"), *EDGE_KEY
     )
 
 
 def undirected_message_edges(split_edges: DataFrame) -> DataFrame:
-    """Per split, its message edges and their reverses (built from message rows only)."""
+    """Per split, its message edges and their reverses (built from message rows only).
+
+    Each message row becomes its 'rates' row and its 'rev_rates' row (label NULL) in the same
+    pass, so reverses can only come from message edges.
+    """
     msg = message_edges(split_edges)
-    parts = []
-    for name in SPLITS:
-        rows = msg.filter(F.col("split") == name).select(*EDGE_KEY)
-        parts.append(undirected_edges(rows).select(F.lit(name).alias("split"), "*"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    both = F.array(
+        F.struct(
+            F.lit(RATES).alias("etype"),
+            F.col("user_node_id").alias("src"),
+            F.col("movie_node_id").alias("dst"),
+            F.col("label").alias("label"),
+        ),
+        F.struct(
+            F.lit(REV_RATES).alias("etype"),
+            F.col("movie_node_id").alias("src"),
+            F.col("user_node_id").alias("dst"),
+            F.lit(None).cast("int").alias("label"),
+        ),
+    )
+    return msg.select("split", F.explode(both).alias("_e")).select(
+        "split", "_e.etype", "_e.src", "_e.dst", "_e.label"
+    )
 
 
 def split_leak_pairs(split_edges: DataFrame) -> DataFrame:

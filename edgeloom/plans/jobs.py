@@ -8,6 +8,7 @@ in a location that is stable per input and parameters so that a rerun overwrites
 
 from __future__ import annotations
 
+import dataclasses
 import hashlib
 import os
 
@@ -18,7 +19,7 @@ from edgeloom.operators import encoder, features, graph, learn, propagate, sampl
 from edgeloom.operators.graph import DEFAULT_N_USERS
 from edgeloom.operators.split import DEFAULT_SEED
 from edgeloom.plans import pipeline
-from edgeloom.session import output_root
+from edgeloom.session import cut_lineage, output_root
 from edgeloom.sources import graph_store, ingest, schemas, sinks, tables
 from edgeloom.streaming import ratings_stream
 
@@ -50,6 +51,18 @@ def _split(spark, base, n_users, seed):
     return split.edge_split(_graph(spark, base, n_users).edges, seed)
 
 
+def _stored_split(spark, base, n_users, seed):
+    """The split, written once for jobs that read it in several passes."""
+    return cut_lineage(_split(spark, base, n_users, seed))
+
+
+def _split_and_stored_feats(spark, base, n_users, seed):
+    """Item features with their scored cells and the split, each written once for reuse."""
+    f = _feats(spark, base, n_users)
+    f = dataclasses.replace(f, cells=cut_lineage(f.cells))
+    return cut_lineage(split.edge_split(f.graph.edges, seed)), f
+
+
 # ----------------------------------------------------------------------------- scans and ingest
 
 
@@ -329,12 +342,12 @@ def undirected_message_edges(spark: SparkSession, base: str, n_users: int | None
 
 def split_leak_pairs(spark: SparkSession, base: str, n_users: int | None = DEFAULT_N_USERS, seed: int = DEFAULT_SEED) -> DataFrame:
     """Held-out pairs that also appear among their split's message edges."""
-    return split.split_leak_pairs(_split(spark, base, n_users, seed))
+    return split.split_leak_pairs(_stored_split(spark, base, n_users, seed))
 
 
 def split_cold_start_report(spark: SparkSession, base: str, n_users: int | None = DEFAULT_N_USERS, seed: int = DEFAULT_SEED) -> DataFrame:
     """Per split, edges touching users or items without train edges."""
-    return split.split_cold_start_report(_split(spark, base, n_users, seed))
+    return split.split_cold_start_report(_stored_split(spark, base, n_users, seed))
 
 
 def seed_nodes(
@@ -499,8 +512,7 @@ def edge_scores(
 
 
 def _fit(spark, base, n_users, seed):
-    f = _feats(spark, base, n_users)
-    s = split.edge_split(f.graph.edges, seed)
+    s, f = _split_and_stored_feats(spark, base, n_users, seed)
     model, _ = learn.fit_rating_model(s, f)
     path = _store(spark, "rating_model", base, n_users=n_users, seed=seed)
     model.save(path)
@@ -520,8 +532,7 @@ def rating_predictions(
 ) -> DataFrame:
     """Predictions of the saved model for every test edge row."""
     path = _store(spark, "rating_model", base, n_users=n_users, seed=seed)
-    f = _feats(spark, base, n_users)
-    s = split.edge_split(f.graph.edges, seed)
+    s, f = _split_and_stored_feats(spark, base, n_users, seed)
     try:
         model = learn.RatingModel.load(spark, path)
     except Exception:
@@ -537,7 +548,7 @@ def als_rmse(
     spark: SparkSession, base: str, n_users: int | None = DEFAULT_N_USERS, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Matrix-factorisation baseline RMSE per split."""
-    return learn.als_rmse(_split(spark, base, n_users, seed), seed)
+    return learn.als_rmse(_stored_split(spark, base, n_users, seed), seed)
 
 
 def per_epoch_rmse(
@@ -545,7 +556,6 @@ def per_epoch_rmse(
     batch_size: int = sampling.DEFAULT_BATCH_SIZE, epochs: int = 15,
 ) -> DataFrame:
     """Loss and RMSE per split after each of 15 epochs over user batches."""
-    f = _feats(spark, base, n_users)
-    s = split.edge_split(f.graph.edges, seed)
+    s, f = _split_and_stored_feats(spark, base, n_users, seed)
     batches = sampling.seed_batches(split.seed_nodes(s, split.TRAIN), batch_size)
     return learn.per_epoch_trace(s, f, batches, epochs=epochs)

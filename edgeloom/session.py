@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -47,3 +47,14 @@ def output_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder path for one run of a job (nothing is created here)."""
     return f"{output_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` once into the shared checkpoint folder and continue from the stored copy.
+
+    Used where one intermediate table feeds several passes (fit and evaluation, several reports):
+    each pass then reads the stored rows instead of recomputing their shuffles, and a lost
+    executor costs a re-read, not a recomputation from the raw tables.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
