@@ -130,6 +130,28 @@ def homogeneous_nodes(graph: RatingGraph) -> DataFrame:
     return items.unionByName(users)
 
 
+def homogeneous_edges(graph: RatingGraph) -> DataFrame:
+    """Typed edges in the single id space of :func:`homogeneous_nodes` (users after the items).
+
+    Each edge row yields its 'rates' row (user -> item, label) and its 'rev_rates' row
+    (item -> user, label NULL) in one pass over the edges.
+    """
+    user = F.col("user_node_id") + F.lit(graph.n_items)
+    item = F.col("movie_node_id")
+    both = F.array(
+        F.struct(F.lit(RATES).alias("etype"), user.alias("src"), item.alias("dst"), F.col("label")),
+        F.struct(
+            F.lit(REV_RATES).alias("etype"),
+            item.alias("src"),
+            user.alias("dst"),
+            F.lit(None).cast("int").alias("label"),
+        ),
+    )
+    return graph.edges.select(F.explode(both).alias("_e")).select(
+        "_e.etype", "_e.src", "_e.dst", "_e.label"
+    )
+
+
 def user_identity(graph: RatingGraph) -> DataFrame:
     """Sparse one-hot identity feature of each user node: (size = user count, index = own id)."""
     return graph.user_map.select(

@@ -86,6 +86,16 @@ def scan_genome_tags(spark: SparkSession, base: str) -> DataFrame:
     return tables.scan_genome_tags(spark, base)
 
 
+def scan_ratings(spark: SparkSession, base: str) -> DataFrame:
+    """Raw ratings with their declared schema, every row as stored (dirty rows included)."""
+    return tables.scan_ratings(spark, base)
+
+
+def scan_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Raw item x tag relevance rows with their declared schema, every row as stored."""
+    return tables.scan_genome_scores(spark, base)
+
+
 def ingest_ratings(spark: SparkSession, base: str) -> DataFrame:
     """Write valid rating rows and the quarantine (with reasons); return the stored clean table."""
     out = _store(spark, "ingest_ratings", base)
@@ -163,6 +173,11 @@ def filter_active_users(
     return selection.filter_active_users(_ratings(spark, base), n_users)
 
 
+def filter_disabled(spark: SparkSession, base: str) -> DataFrame:
+    """User selection switched off (no user limit): every valid rating row passes unchanged."""
+    return selection.filter_active_users(_ratings(spark, base), None)
+
+
 def duplicate_pairs_report(spark: SparkSession, base: str) -> DataFrame:
     """(user, item) pairs with more than one rating row."""
     return selection.duplicate_pairs_report(_ratings(spark, base))
@@ -208,6 +223,11 @@ def homogeneous_nodes(spark: SparkSession, base: str, n_users: int | None = DEFA
     return graph.homogeneous_nodes(_graph(spark, base, n_users))
 
 
+def homogeneous_edges(spark: SparkSession, base: str, n_users: int | None = DEFAULT_N_USERS) -> DataFrame:
+    """Edges and their reverses in the single node-id space, items first."""
+    return graph.homogeneous_edges(_graph(spark, base, n_users))
+
+
 def user_identity(spark: SparkSession, base: str, n_users: int | None = DEFAULT_N_USERS) -> DataFrame:
     """Sparse one-hot identity features of user nodes."""
     return graph.user_identity(_graph(spark, base, n_users))

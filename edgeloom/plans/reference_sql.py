@@ -147,6 +147,12 @@ UNION ALL SELECT 'rev_rates', movie_node_id, user_node_id, CAST(NULL AS INTEGER)
 HOMOGENEOUS_NODES_SQL = _G + """
 SELECT 'movie' AS node_type, movie_node_id AS node_id, movie_node_id AS global_id FROM im
 UNION ALL SELECT 'user', user_node_id, user_node_id + (SELECT count(*) FROM im) FROM um"""
+HOMOGENEOUS_EDGES_SQL = _G + """
+SELECT 'rates' AS etype, user_node_id + (SELECT count(*) FROM im) AS src, movie_node_id AS dst, label
+FROM edges
+UNION ALL
+SELECT 'rev_rates', movie_node_id, user_node_id + (SELECT count(*) FROM im), CAST(NULL AS INTEGER)
+FROM edges"""
 USER_IDENTITY_SQL = _G + """
 SELECT user_node_id, (SELECT count(*) FROM um) AS size, user_node_id AS index FROM um"""
 GRAPH_SUMMARY_SQL = _G + """,
@@ -295,6 +301,7 @@ SCAN_LINKS_SQL = "SELECT movieId, imdbId, tmdbId FROM links"
 SCAN_USER_TAGS_SQL = "SELECT userId, movieId, tag, timestamp FROM tags"
 SCAN_GENOME_TAGS_SQL = "SELECT tagId, tag FROM genome_tags"
 RATINGS_AS_READ_SQL = "SELECT userId, movieId, rating, timestamp FROM ratings"
+SCORES_AS_READ_SQL = "SELECT movieId, tagId, relevance FROM genome_scores"
 
 # Job name -> reference SQL of what it returns.
 BY_JOB = {
@@ -302,6 +309,9 @@ BY_JOB = {
     "scan_links": SCAN_LINKS_SQL,
     "scan_user_tags": SCAN_USER_TAGS_SQL,
     "scan_genome_tags": SCAN_GENOME_TAGS_SQL,
+    "scan_ratings": RATINGS_AS_READ_SQL,
+    "scan_scores": SCORES_AS_READ_SQL,
+    "filter_disabled": VALID_RATINGS_SQL,
     "ingest_ratings": VALID_RATINGS_SQL,
     "ratings_stream_ingest": VALID_RATINGS_SQL,
     "ingest_genome_scores": INGEST_GENOME_SCORES_SQL,
@@ -321,6 +331,7 @@ BY_JOB = {
     "edges": EDGES_SQL,
     "undirected_edges": UNDIRECTED_EDGES_SQL,
     "homogeneous_nodes": HOMOGENEOUS_NODES_SQL,
+    "homogeneous_edges": HOMOGENEOUS_EDGES_SQL,
     "user_identity": USER_IDENTITY_SQL,
     "graph_summary": GRAPH_SUMMARY_SQL,
     "degree_histogram": DEGREE_HISTOGRAM_SQL,

@@ -23,7 +23,8 @@ ODD_NAMES = [
     "ingest_ratings", "ingest_genome_scores", "distinct_pairs", "user_activity", "top_users",
     "low_id_users", "duplicate_pairs_report", "edges", "fill_zero", "fill_previous",
     "full_outer_scores", "unmatched_scores", "edge_split", "edge_split_by_pair", "rmse_by_split",
-    "khop_batch_sizes", "label_weights", "sage_mean_one_hop",
+    "khop_batch_sizes", "label_weights", "sage_mean_one_hop", "scan_ratings", "scan_scores",
+    "filter_disabled", "homogeneous_edges", "message_edges", "undirected_message_edges",
 ]
 
 
