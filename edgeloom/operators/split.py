@@ -58,40 +58,46 @@ def _pair_draw(seed: int) -> F.Column:
 def exact_three_way(units: DataFrame, draw: F.Column, tiebreak: list[str]) -> DataFrame:
     """Append ``split``: the last floor(0.1 N) units by draw are test, the floor(0.1 N) before val.
 
-    ``tiebreak`` columns complete the order so that equal draws are ranked repeatably.
+    ``tiebreak`` columns complete the order so that equal draws are ranked repeatably. The bucket
+    table (first position and, when a bucket lies wholly on one side of both cuts, its split) is
+    computed by windows over the bucket counts, a table of at most 2**16 rows whatever the data
+    size, and broadcast to the rows; the plan stays lazy and nothing passes through the driver.
     """
-    spark = units.sparkSession
     shift = _DRAW_BITS - _BUCKET_BITS
     drawn = units.withColumn("_h", draw).withColumn("_b", F.shiftright("_h", shift))
-    # At most 2**16 rows: bounded by the bucket count, whatever the data size.
-    counts = sorted(
-        (int(r["_b"]), int(r["n"]))
-        for r in drawn.groupBy("_b").agg(F.count(F.lit(1)).alias("n")).collect()
+    counts = drawn.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    whole_table = Window.partitionBy()
+    held = F.floor(F.col("_total").cast("double") * F.lit(HELD_OUT_SHARE)).cast("long")
+    positioned = counts.select(
+        "_b",
+        "_n",
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).cast("long").alias("_start"),
+        F.sum("_n").over(whole_table).cast("long").alias("_total"),
+    ).select(
+        "_b", "_n", "_start",
+        (F.col("_total") - F.lit(2) * held).alias("_cut_train"),
+        (F.col("_total") - held).alias("_cut_val"),
+    )
+
+    def side(pos: F.Column) -> F.Column:
+        return (
+            F.when(pos < F.col("_cut_train"), F.lit(TRAIN))
+            .when(pos < F.col("_cut_val"), F.lit(VAL))
+            .otherwise(F.lit(TEST))
+        )
+
+    first, last = side(F.col("_start")), side(F.col("_start") + F.col("_n") - F.lit(1))
+    buckets = positioned.select(
+        "_b", "_start", "_cut_train", "_cut_val", F.when(first == last, first).alias("_whole")
     )
-    total = sum(n for _, n in counts)
-    held = held_out_size(total)
-    cut_train, cut_val = total - 2 * held, total - held
-
-    def side(pos: int) -> str:
-        return TRAIN if pos < cut_train else VAL if pos < cut_val else TEST
-
-    table, start = [], 0
-    for bucket, n in counts:
-        first, last = side(start), side(start + n - 1)
-        table.append((bucket, start, first if first == last else None))
-        start += n
-    buckets = spark.createDataFrame(table, "_b long, _start long, _whole string")
+    # At most 2**16 rows: bounded by the bucket count, whatever the data size.
     located = drawn.join(F.broadcast(buckets), "_b")
 
     whole = located.filter(F.col("_whole").isNotNull()).withColumn("split", F.col("_whole"))
     order = Window.partitionBy("_b").orderBy("_h", *tiebreak)
     pos = F.col("_start") + F.row_number().over(order) - F.lit(1)
-    split_of = (
-        F.when(pos < F.lit(cut_train), F.lit(TRAIN))
-        .when(pos < F.lit(cut_val), F.lit(VAL))
-        .otherwise(F.lit(TEST))
-    )
-    straddling = located.filter(F.col("_whole").isNull()).withColumn("split", split_of)
+    straddling = located.filter(F.col("_whole").isNull()).withColumn("split", side(pos))
     cols = [c for c in units.columns] + ["split"]
     return whole.select(*cols).unionByName(straddling.select(*cols))
 
