@@ -165,3 +165,27 @@ def test_selection_coverage_equal_when_all_users(spark, n_users):
         assert cov["activity"] == cov["id"].__class__(*(["activity"] + list(cov["id"])[1:]))
     if n_users == 0:
         assert cov["activity"].n_edges == 0
+
+
+def _neighbour_means(spark):
+    # User 0 rates items 0, 1, 2 with repeat counts 1, 2, 1; user 1 rates item 0 three times;
+    # user 2 rates only item 3, which has no vector (it still counts in the degree).
+    pairs = spark.createDataFrame(
+        [(0, 0, 1), (0, 1, 2), (0, 2, 1), (1, 0, 3), (2, 3, 1)],
+        "user_node_id long, movie_node_id long, c long",
+    )
+    vectors = spark.createDataFrame(
+        [(0, [1.0, 0.0]), (1, [0.0, 2.0]), (2, [4.0, 4.0])], "movie_node_id long, x array<double>"
+    )
+    out = propagate.neighbour_mean(pairs, vectors, 3, 2, "user", 3)
+    return {r["user_node_id"]: list(r["x"]) for r in out.collect()}
+
+
+def test_neighbour_mean_counts_repeats_and_vectorless_neighbours(spark):
+    assert _neighbour_means(spark) == {0: [1.25, 2.0], 1: [1.0, 0.0], 2: [0.0, 0.0]}
+
+
+def test_neighbour_mean_of_split_hubs_equals_whole_sum(spark, monkeypatch):
+    monkeypatch.setattr(propagate, "HOT_PAIRS", 0)
+    monkeypatch.setattr(propagate, "SALT_BUCKETS", 3)
+    assert _neighbour_means(spark) == {0: [1.25, 2.0], 1: [1.0, 0.0], 2: [0.0, 0.0]}
