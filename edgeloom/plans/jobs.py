@@ -3,7 +3,7 @@
 Every job has the signature ``job(spark, base, **params)`` with the documented defaults, reads
 the whole tables with declared schemas, and leaves the heavy work to Spark. Jobs that store
 tables write them under the session's shared checkpoint folder (see :mod:`edgeloom.session`),
-in a location that is stable per input and parameters so that a rerun overwrites it.
+in a new folder for each run, so a rerun never replaces or removes earlier output.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import dataclasses
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,10 +26,13 @@ from edgeloom.streaming import ratings_stream
 
 
 def _store(spark: SparkSession, job: str, base: str, **params) -> str:
-    """Stable output folder of ``job`` for this input folder and parameters."""
+    """A new output folder for one run of ``job``, named by its input folder and parameters.
+
+    Every run writes into a folder of its own, so no run replaces or removes earlier output.
+    """
     key = repr((os.path.abspath(base), sorted(params.items())))
     digest = hashlib.sha1(key.encode()).hexdigest()[:12]
-    return f"{output_root(spark)}/{job}/{digest}"
+    return f"{output_root(spark)}/{job}/{digest}-{uuid.uuid4().hex[:12]}"
 
 
 def _ratings(spark, base):
@@ -314,12 +318,9 @@ def prepare_item_features(
 def resume_from_features(
     spark: SparkSession, base: str, n_users: int | None = DEFAULT_N_USERS, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Split the edges of the stored graph (prepared first when absent) without the raw tables."""
+    """Prepare and store the graph, then split its stored edges without the raw tables."""
     path = _store(spark, "rating_graph", base, n_users=n_users)
-    try:
-        graph_store.read_graph(spark, path, check=False)
-    except graph_store.IncompleteGraphError:
-        pipeline.prepare_rating_graph(_ratings(spark, base), _scores(spark, base), path, n_users)
+    pipeline.prepare_rating_graph(_ratings(spark, base), _scores(spark, base), path, n_users)
     return pipeline.resume_split(spark, path, seed)
 
 
@@ -550,15 +551,9 @@ def train_rating_model(
 def rating_predictions(
     spark: SparkSession, base: str, n_users: int | None = DEFAULT_N_USERS, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Predictions of the saved model for every test edge row."""
-    path = _store(spark, "rating_model", base, n_users=n_users, seed=seed)
-    s, f = _split_and_stored_feats(spark, base, n_users, seed)
-    try:
-        model = learn.RatingModel.load(spark, path)
-    except Exception:
-        path, s, f = _fit(spark, base, n_users, seed)
-        model = learn.RatingModel.load(spark, path)
-    pred = learn.predict(model, s, f)
+    """Fit and save the model, load it back, and predict every test edge row."""
+    path, s, f = _fit(spark, base, n_users, seed)
+    pred = learn.predict(learn.RatingModel.load(spark, path), s, f)
     return pred.filter(F.col("split") == split.TEST).select(
         "user_node_id", "movie_node_id", "label", "prediction"
     )

@@ -37,8 +37,7 @@ def output_root(spark: SparkSession) -> str:
     """Folder under which the packaged jobs keep their stored tables, next to the checkpoints.
 
     The checkpoint folder Spark reports ends in a per-application random subfolder; the stored
-    tables go into a sibling ``tables`` folder of the configured root so that a rerun of a job in
-    the same application overwrites its own earlier output.
+    tables go into its ``tables`` subfolder, one new folder per job run.
     """
     root = checkpoint_dir(spark).rstrip("/")
     return f"{root}/tables"

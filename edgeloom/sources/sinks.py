@@ -8,16 +8,24 @@ from pyspark.sql import types as T
 from edgeloom.sources.tables import read_delimited
 
 
-def write_delimited(df: DataFrame, path: str, sep: str = "|") -> None:
-    """Text with a header line and separator ``sep``; replaces earlier output. NULL stays empty."""
-    df.write.mode("overwrite").option("header", True).option("sep", sep).csv(path)
+def write_delimited(df: DataFrame, path: str, sep: str = "|", mode: str = "errorifexists") -> None:
+    """Text with a header line and separator ``sep``; NULL stays empty.
+
+    An existing ``path`` is an error unless the caller asks for ``mode="overwrite"``.
+    """
+    df.write.mode(mode).option("header", True).option("sep", sep).csv(path)
 
 
 def delimited_roundtrip(
-    spark: SparkSession, df: DataFrame, path: str, schema: T.StructType, sep: str = "|"
+    spark: SparkSession,
+    df: DataFrame,
+    path: str,
+    schema: T.StructType,
+    sep: str = "|",
+    mode: str = "errorifexists",
 ) -> DataFrame:
     """Write ``df`` as delimited text and read it back with declared types (matched by value)."""
-    write_delimited(df, path, sep)
+    write_delimited(df, path, sep, mode)
     return read_delimited(spark, path, schema, sep=sep, header=True)
 
 

@@ -69,7 +69,9 @@ def test_delimited_roundtrip_keeps_nulls(spark, scratch):
     df = spark.createDataFrame([(1, 2, None), (1, 2, None), (3, 4, 50)], schemas.EDGES)
     back = sinks.delimited_roundtrip(spark, df, os.path.join(scratch, "edges"), schemas.EDGES)
     assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
-    again = sinks.delimited_roundtrip(spark, df, os.path.join(scratch, "edges"), schemas.EDGES)
+    again = sinks.delimited_roundtrip(
+        spark, df, os.path.join(scratch, "edges"), schemas.EDGES, mode="overwrite"
+    )
     assert again.count() == 3
 
 
