@@ -30,11 +30,6 @@ EDGE_KEY = ["user_node_id", "movie_node_id", "label"]
 PAIR_KEY = ["user_node_id", "movie_node_id"]
 
 
-def held_out_size(n: int, share: float = HELD_OUT_SHARE) -> int:
-    """Rows (or pairs) that go to each of val and test: floor(share * n)."""
-    return int(n * share) if n >= 0 else 0
-
-
 def _label_text(col: str) -> F.Column:
     return F.coalesce(F.col(col).cast("string"), F.lit("null"))
 

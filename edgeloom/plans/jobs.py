@@ -11,7 +11,6 @@ from __future__ import annotations
 import dataclasses
 import hashlib
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +19,7 @@ from edgeloom.operators import encoder, features, graph, learn, propagate, sampl
 from edgeloom.operators.graph import DEFAULT_N_USERS
 from edgeloom.operators.split import DEFAULT_SEED
 from edgeloom.plans import pipeline
-from edgeloom.session import cut_lineage, output_root
+from edgeloom.session import cut_lineage, fresh_folder
 from edgeloom.sources import graph_store, ingest, schemas, sinks, tables
 from edgeloom.streaming import ratings_stream
 
@@ -32,7 +31,7 @@ def _store(spark: SparkSession, job: str, base: str, **params) -> str:
     """
     key = repr((os.path.abspath(base), sorted(params.items())))
     digest = hashlib.sha1(key.encode()).hexdigest()[:12]
-    return f"{output_root(spark)}/{job}/{digest}-{uuid.uuid4().hex[:12]}"
+    return fresh_folder(spark, f"{job}/{digest}")
 
 
 def _ratings(spark, base):
