@@ -144,3 +144,22 @@ def test_rmse_all_row_is_weighted_mean(spark, base):
     r = {x.split: x for x in jobs.rmse_by_split(spark, base).collect()}
     parts = sum(r[s].n * r[s].rmse ** 2 for s in ("train", "val", "test") if r[s].n)
     assert math.isclose(parts / r["all"].n, r["all"].rmse ** 2, rel_tol=1e-9)
+
+
+@pytest.mark.parametrize("n", [0, 1, 10, 11, 25, 300])
+def test_exact_three_way_equals_sorting_all_units(spark, n):
+    # Draws come in equal pairs (ties broken by id) and fill buckets of 64 values, so some
+    # buckets lie wholly on one side of a cut and others straddle it.
+    ids = list(range(n))
+    draws = {i: (((i * 7919) % max(n, 1)) // 2) << 30 for i in ids}
+    units = spark.createDataFrame([(i, draws[i]) for i in ids], "id long, d long")
+    got = {
+        r["id"]: r["split"]
+        for r in split.exact_three_way(units, F.col("d"), ["id"]).collect()
+    }
+    order = sorted(ids, key=lambda i: (draws[i], i))
+    held = int(n * 0.1)
+    want = {}
+    for pos, i in enumerate(order):
+        want[i] = "train" if pos < n - 2 * held else "val" if pos < n - held else "test"
+    assert got == want
