@@ -28,7 +28,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
                 f"{CHECKPOINT_CONF} is not set; name a shared folder for checkpoints on a cluster"
             )
         configured = tempfile.mkdtemp(prefix="edgeloom-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, configured)
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
