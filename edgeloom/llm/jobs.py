@@ -6,7 +6,11 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edgeloom.llm.benchmark_overlap import with_leaks
+from edgeloom.llm.language_model import score_documents
 from edgeloom.llm.license_match import known_licenses, match_licenses
+from edgeloom.llm.line_dedup import repeated_lines
+from edgeloom.llm.near_duplicates import near_duplicates
 from edgeloom.llm.packing import pack_documents
 from edgeloom.llm.quality import learn_quality, with_quality
 from edgeloom.llm.secret_scan import scan_secrets
@@ -70,3 +74,25 @@ def token_corpus(spark: SparkSession, folder: str) -> DataFrame:
     corpus = fresh_folder(spark, "tokens")
     write_corpus(read_table(spark, folder, "documents"), corpus, tokenizer_path("word_bpe_49k.json"), END_ID)
     return read_documents(spark, corpus)
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability under a language model of the documents not held out."""
+    return score_documents(read_table(spark, folder, "documents"), fresh_folder(spark, "words"))
+
+
+def document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its group of near copies."""
+    return near_duplicates(read_table(spark, folder, "documents"), fresh_folder(spark, "shingles"))
+
+
+def repeated_document_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of the documents that repeats another one, and the one that stays."""
+    return repeated_lines(read_table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items found in documents, one row for each document and item."""
+    docs = id_and_text(read_table(spark, folder, "documents"))
+    found = with_leaks(docs, read_table(spark, folder, "benchmark"), "leaks")
+    return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
