@@ -97,6 +97,17 @@ def load_block(folder: str, name: str) -> Block:
         return Block(arrays["ids"], arrays["missing"], arrays["lengths"], tokens, arrays["words"])
 
 
+def pack_keys(keys: np.ndarray) -> bytes:
+    """Sorted 64-bit keys as steps from one to the next, byte by byte, so that high zeros compress."""
+    return np.diff(keys, prepend=np.uint64(0)).view("u1").reshape(-1, 8).T.tobytes()
+
+
+def unpack_keys(packed: bytes) -> np.ndarray:
+    """The keys that ``pack_keys`` packed."""
+    steps = np.frombuffer(packed, "u1").reshape(8, -1).T.copy().view("<u8")
+    return np.cumsum(steps[:, 0], dtype="u8")
+
+
 def count_over_blocks(
     blocks: DataFrame, folder: str, count: Callable[[Block], dict[str, tuple[np.ndarray, np.ndarray]]]
 ) -> DataFrame:
@@ -117,7 +128,7 @@ def count_over_blocks(
                 edges = np.searchsorted(keys, np.arange(1 << bits, dtype="u8") << np.uint64(64 - bits)) if bits else [0]
                 edges = [*edges, len(keys)]
                 rows = [
-                    (name, kind, k, keys[a:b].tobytes(), counts[:, a:b].astype("<u4").tobytes())
+                    (name, kind, k, pack_keys(keys[a:b]), zlib.compress(counts[:, a:b].astype("<u4").tobytes(), 1))
                     for k, (a, b) in enumerate(zip(edges, edges[1:]))
                     if b > a
                 ]
@@ -125,8 +136,8 @@ def count_over_blocks(
                     yield pd.DataFrame(rows[at : at + 64], columns=["block", "kind", "shard", "keys", "counts"])
 
     def add_up(rows: pd.DataFrame) -> pd.DataFrame:
-        keys = [np.frombuffer(x, "u8") for x in rows["keys"]]
-        counts = [np.frombuffer(c, "<u4").reshape(-1, len(k)) for c, k in zip(rows["counts"], keys)]
+        keys = [unpack_keys(x) for x in rows["keys"]]
+        counts = [np.frombuffer(zlib.decompress(c), "<u4").reshape(-1, len(k)) for c, k in zip(rows["counts"], keys)]
         _, where = np.unique(np.concatenate(keys), return_inverse=True)
         totals = np.array([np.bincount(where, weights=x) for x in np.concatenate(counts, axis=1)])
         edges = np.cumsum([0, *map(len, keys)])
