@@ -1,8 +1,8 @@
 """Repeated lines of a corpus, exact or with small edits, in DataFrame operations only.
 
-Lines are compared by their letters and digits. A SimHash of the words is cut into blocks; lines
-that differ in fewer bits than there are blocks share one. Lines that share a block and their least
-word are linked to one of them, if the edit similarity confirms it.
+Lines are compared by the letters and digits of their words. A SimHash of the words is cut into
+blocks; lines that differ in fewer bits than there are blocks share one. Lines that share a block
+and one long word are linked to one of them, if the edit similarity of their words confirms it.
 """
 
 from __future__ import annotations
@@ -18,56 +18,66 @@ LEAST_SIMILARITY = 0.8
 BLOCKS = 4
 #: Longer lines count as one word, so only equal ones are linked: their counts would not fit 15 bits.
 MOST_COUNTED_WORDS = 16_383
-#: Characters that are aligned at once.
-ALIGNED = 2_000
+#: Words that are aligned at once.
+ALIGNED = 250
+#: Letters of a word that is seldom enough to narrow a block.
+LONG_WORD = 9
 #: A one in each of the four 16-bit fields of a 64-bit integer.
 FIELDS = 0x0001000100010001
 CARRY_BITS = 0x4000400040004000
 
 
 def lines_of(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``doc_id``, ``row``, ``line`` (from 0), ``words`` and their ``key``, for lines of LEAST_WORDS words or more."""
+    """``doc_id``, ``row``, ``line`` (from 0), ``words`` and their ``key``, for lines of LEAST_WORDS words or more.
+
+    ``codes`` has one character for each word, by its hash, so that words can be aligned as text.
+    """
     plain = F.trim(F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}]+", " "))
     lines = docs.select(
         docs[id_column].alias("doc_id"), F.monotonically_increasing_id().alias("row"), F.posexplode(F.split(docs[text_column], "\n")).alias("line", "text")
     ).select("doc_id", "row", "line", plain.alias("words"))
     spaces = F.length("words") - F.length(F.replace("words", F.lit(" "), F.lit("")))
-    return lines.where(spaces >= LEAST_WORDS - 1).withColumn("key", F.xxhash64("words"))
+    code = lambda word: F.char(F.pmod(F.xxhash64(word), F.lit(255)) + 1)
+    codes = F.array_join(F.transform(F.split("words", " "), code), "")
+    return lines.where(spaces >= LEAST_WORDS - 1).select("*", F.xxhash64("words").alias("key"), codes.alias("codes"))
 
 
 def simhash(lines: DataFrame) -> DataFrame:
-    """``doc_id, line, key`` with the 64-bit ``simhash`` of the words and the ``least`` word hash.
+    """``doc_id, line, key, codes``, the 64-bit ``simhash`` of the words, and the hash of a long word.
 
     A bit is set if it is set in the hashes of more than half of the words. Four bits are counted
     in one number, in fields of 16 bits each.
     """
-    line = ["row", "doc_id", "line", "key"]
+    line = ["row", "doc_id", "line", "key", "codes"]
     parts = F.split("words", " ")
     parts = F.when(F.size(parts) <= MOST_COUNTED_WORDS, parts).otherwise(F.array("words"))
-    words = lines.select(*line, F.explode(parts).alias("word")).select(*line, F.xxhash64("word").alias("hash"))
+    words = lines.select(*line, F.explode(parts).alias("word")).select(*line, "word", F.xxhash64("word").alias("hash"))
     fields = [F.sum(F.shiftrightunsigned("hash", i).bitwiseAND(F.lit(FIELDS))).alias(f"f{i}") for i in range(16)]
-    counted = words.groupBy(*line).agg(F.count("*").alias("n"), F.min("hash").alias("least"), *fields)
+    long = F.when(F.length("word") >= LONG_WORD, F.col("hash"))
+    counted = words.groupBy(*line).agg(F.count("*").alias("n"), F.min(long).alias("long"), F.min("hash").alias("least"), *fields)
     bits = F.lit(0).cast("bigint")
     for i in range(16):
         # Adding 0x3FFF - n to twice the count carries into bit 14 if that exceeds n, the words.
         above = F.col(f"f{i}") * 2 + (0x3FFF - F.col("n")) * FIELDS
         bits = bits.bitwiseOR(F.shiftleft(F.shiftrightunsigned(above.bitwiseAND(F.lit(CARRY_BITS)), 14), i))
-    return counted.select("doc_id", "line", "key", bits.alias("simhash"), "least")
+    return counted.select("doc_id", "line", "key", "codes", bits.alias("simhash"), F.coalesce("long", "least").alias("long"))
 
 
 def edit_similarity(a: Column, b: Column) -> Column:
     """1 less the edit distance over the longer length; long lines are aligned in stretches.
 
-    For lines over ALIGNED characters this can only be lower than the true similarity.
+    A stretch with more than a fifth of edits counts as wholly different. So for lines over ALIGNED
+    words this can only be lower than the true similarity.
     """
     longest = F.greatest(F.length(a), F.length(b))
     part = lambda x, k: F.substring(x, k * ALIGNED + 1, F.lit(ALIGNED))
-    distance = F.aggregate(
-        F.sequence(F.lit(0), F.floor((longest - 1) / ALIGNED).cast("int")),
-        F.lit(0),
-        lambda total, k: total + F.levenshtein(part(a, k), part(b, k)),
-    )
-    return 1 - distance / longest
+
+    def edits(total: Column, k: Column) -> Column:
+        found = F.levenshtein(part(a, k), part(b, k), ALIGNED // 5)
+        return total + F.when(found < 0, F.lit(ALIGNED)).otherwise(found)
+
+    stretches = F.sequence(F.lit(0), F.floor((longest - 1) / ALIGNED).cast("int"))
+    return 1 - F.aggregate(stretches, F.lit(0), edits) / longest
 
 
 def repeated_lines(docs: DataFrame, least_similarity: float = LEAST_SIMILARITY) -> DataFrame:
@@ -78,18 +88,17 @@ def repeated_lines(docs: DataFrame, least_similarity: float = LEAST_SIMILARITY)
     words are never repeats; null and empty texts have no lines; rows of ``docs`` with the same id
     and text are taken as one document, a null id as the smallest.
     """
-    lines = lines_of(docs)
-    occurrences = stored(simhash(lines), "lines")
+    occurrences = stored(simhash(lines_of(docs)), "lines")
     width = 64 // BLOCKS
     blocks = [F.shiftrightunsigned("simhash", k * width).bitwiseAND(F.lit((1 << width) - 1)) for k in range(BLOCKS)]
-    keys = F.array(*(F.xxhash64(F.lit(k), block, "least") for k, block in enumerate(blocks)))
+    keys = F.array(*(F.xxhash64(F.lit(k), block, "long") for k, block in enumerate(blocks)))
     members = occurrences.select(F.explode(keys).alias("bucket"), F.col("key").alias("item")).withColumnRenamed("bucket", "key")
-    pairs = stored(links_to_leaders(members).union(links_to_leaders(members, 1)).distinct(), "line-pairs")
+    pairs = stored(links_to_leaders(members, salt=1), "line-pairs")
     ends = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    texts = stored(lines.select("key", "words").join(ends, "key").distinct(), "line-texts")
-    sides = [texts.select(F.col("key").alias(s), F.col("words").alias(f"words_{s}")) for s in "ab"]
+    texts = stored(occurrences.select("key", "codes").join(ends, "key").distinct(), "line-codes")
+    sides = [texts.select(F.col("key").alias(s), F.col("codes").alias(f"codes_{s}")) for s in "ab"]
     similar = pairs.join(sides[0], "a").join(sides[1], "b").where(
-        edit_similarity(F.col("words_a"), F.col("words_b")) >= least_similarity
+        edit_similarity(F.col("codes_a"), F.col("codes_b")) >= least_similarity
     )
     groups = connected_groups(similar.select("a", "b")).withColumnRenamed("item", "key")
     grouped = occurrences.join(groups, "key", "left").select("doc_id", "line", F.coalesce("first", "key").alias("group"))
