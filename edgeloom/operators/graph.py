@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.functions.columns import scaled_label
 from edgeloom.operators import selection
-from edgeloom.operators.ranking import TOPN_LIMIT_ROWS, Ranked, global_rank, maybe_broadcast
+from edgeloom.operators.ranking import Ranked, global_rank, maybe_broadcast
 from edgeloom.session import checkpoint_dir
 
 DEFAULT_N_USERS = 50_000
@@ -60,9 +60,7 @@ def build_graph(
 ) -> RatingGraph:
     """Choose users, keep their valid rows and number the nodes of the graph.
 
-    The chosen users are materialised once (a checkpoint) so the selection shuffles run once; a
-    bounded choice (at most ``TOPN_LIMIT_ROWS`` users) is numbered in the same step, on a table
-    whose size is the parameter, not the data. Item ids and the largest rating come from one
+    The chosen users are materialised once (a checkpoint) so the selection shuffles run once. Item ids and the largest rating come from one
     per-item aggregate, so the fact table is scanned once more in total, not once per statistic.
     Kept rows are a scan plus a semi join that every consumer may recompute cheaply.
     """
@@ -72,18 +70,10 @@ def build_graph(
         users = dense_ids(valid.select("userId"), "userId", "user_node_id")
     else:
         chosen = selection.chosen_users(ratings, n_users, by)
-        if n_users <= TOPN_LIMIT_ROWS:
-            by_id = Window.orderBy("userId")
-            numbered = chosen.select(
-                "userId", (F.row_number().over(by_id) - F.lit(1)).cast("long").alias("user_node_id")
-            )
-            checkpoint_dir(ratings.sparkSession)
-            stored = numbered.checkpoint(eager=True)
-            users = Ranked(stored, stored.count())
-        else:
-            stored = chosen.checkpoint(eager=True)
-            # Every chosen user has a valid row, so the user nodes are exactly the chosen users.
-            users = dense_ids(stored.select("userId"), "userId", "user_node_id")
+        checkpoint_dir(ratings.sparkSession)
+        stored = chosen.checkpoint(eager=True)
+        # Every chosen user has a valid row, so the user nodes are exactly the chosen users.
+        users = dense_ids(stored.select("userId"), "userId", "user_node_id")
         kept = selection.keep_users(valid, stored, n_users)
     per_item = kept.groupBy("movieId").agg(F.max("rating").alias("_top"))
     ranked = global_rank(per_item, [F.col("movieId").asc()], rank_col="movie_node_id", start=0)

@@ -23,9 +23,6 @@ _POS_MASK = (1 << _POS_BITS) - 1
 # Largest table, in estimated bytes, that a join sends to every executor.
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
-# Up to this many rows a top-n report is taken with a bounded sort-limit instead of a full ranking.
-TOPN_LIMIT_ROWS = 1_000_000
-
 
 @dataclass(frozen=True)
 class Ranked:
@@ -82,15 +79,12 @@ def top_n(
 ) -> DataFrame:
     """The first ``n`` rows of ``order`` (a total order) with their 1-based rank; all when n is None.
 
-    A small ``n`` takes the bounded sort-limit path (each task keeps its n best rows); a large or
-    absent ``n`` ranks the whole table with :func:`global_rank` and keeps ranks up to n.
+    The table is ranked over range partitions with :func:`global_rank`, so no task holds more than
+    its share, whatever ``n`` is.
     """
     cols = _sort_columns(order)
     if n is not None and n <= 0:
         return df.limit(0).withColumn(rank_col, F.lit(None).cast("long"))
-    if n is not None and n <= TOPN_LIMIT_ROWS:
-        head = df.orderBy(*cols).limit(n)
-        return head.withColumn(rank_col, F.row_number().over(Window.orderBy(*cols)).cast("long"))
     ranked = global_rank(df, cols, rank_col=rank_col, start=1).df
     if n is None:
         return ranked

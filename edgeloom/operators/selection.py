@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from edgeloom.functions.columns import valid_rating_row
 from edgeloom.operators.ranking import maybe_broadcast, top_n
+from edgeloom.session import cut_lineage
 
 BY_ACTIVITY = "activity"
 BY_ID = "id"
@@ -33,10 +34,14 @@ def item_popularity(pairs: DataFrame) -> DataFrame:
 
 
 def user_activity_sums(pairs: DataFrame) -> DataFrame:
-    """Per user: n = distinct items, popularity_sum = summed popularity of those items (exact)."""
-    pop = item_popularity(pairs)
+    """Per user: n = distinct items, popularity_sum = summed popularity of those items (exact).
+
+    The item table is stored and its size checked: it is broadcast if small. Otherwise both sides
+    of the join come straight from a shuffle, where adaptive execution splits a popular item.
+    """
+    pop = cut_lineage(item_popularity(pairs))
     return (
-        pairs.join(pop, "movieId")
+        pairs.join(maybe_broadcast(pop, pop.count(), bytes_per_row=16), "movieId")
         .groupBy("userId")
         .agg(F.count(F.lit(1)).alias("n"), F.sum("watched").alias("popularity_sum"))
     )

@@ -2,15 +2,14 @@
 
 Every job has the signature ``job(spark, base, **params)`` with the documented defaults, reads
 the whole tables with declared schemas, and leaves the heavy work to Spark. Jobs that store
-tables write them under the session's shared checkpoint folder (see :mod:`edgeloom.session`),
-in a new folder for each run, so a rerun never replaces or removes earlier output.
+tables take the folder to write to, or add a run to a place fixed by job, input and parameters in
+the shared folder (see :mod:`edgeloom.session`). Later jobs and sessions find the newest run there.
 """
 
 from __future__ import annotations
 
 import dataclasses
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,19 +18,20 @@ from edgeloom.operators import encoder, features, graph, learn, propagate, sampl
 from edgeloom.operators.graph import DEFAULT_N_USERS
 from edgeloom.operators.split import DEFAULT_SEED
 from edgeloom.plans import pipeline
-from edgeloom.session import cut_lineage, fresh_folder
+from edgeloom.session import cut_lineage, last_run, new_run
 from edgeloom.sources import graph_store, ingest, schemas, sinks, tables
 from edgeloom.streaming import ratings_stream
 
 
-def _store(spark: SparkSession, job: str, base: str, **params) -> str:
-    """A new output folder for one run of ``job``, named by its input folder and parameters.
+def _place(job: str, base: str, **params) -> str:
+    """The name of a job's stored results for an input folder and parameters."""
+    key = repr((base.rstrip("/"), sorted(params.items())))
+    return f"{job}/{hashlib.sha1(key.encode()).hexdigest()[:12]}"
 
-    Every run writes into a folder of its own, so no run replaces or removes earlier output.
-    """
-    key = repr((os.path.abspath(base), sorted(params.items())))
-    digest = hashlib.sha1(key.encode()).hexdigest()[:12]
-    return fresh_folder(spark, f"{job}/{digest}")
+
+def _store(spark: SparkSession, job: str, base: str, **params) -> str:
+    """A new folder for one run of ``job``; no run replaces or removes earlier output."""
+    return new_run(spark, _place(job, base, **params))
 
 
 def _ratings(spark, base):
@@ -115,9 +115,12 @@ def ingest_genome_scores(spark: SparkSession, base: str) -> DataFrame:
     return tables.read_parquet(spark, f"{out}/genome_scores", schemas.GENOME_SCORES)
 
 
-def ratings_stream_ingest(spark: SparkSession, base: str) -> DataFrame:
-    """Stream the ratings into the clean table and the quarantine; return the clean table."""
-    out = _store(spark, "ratings_stream_ingest", base)
+def ratings_stream_ingest(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Stream the ratings into the clean table and the quarantine; return the clean table.
+
+    With the same ``output`` folder a later run goes on from the checkpoint of the one before.
+    """
+    out = output or _store(spark, "ratings_stream_ingest", base)
     query = ratings_stream.start_ingest(
         spark,
         tables.table_path(base, "ratings"),
@@ -299,9 +302,11 @@ def unmatched_scores(spark: SparkSession, base: str, n_users: int | None = DEFAU
 # ----------------------------------------------------------------------------- stored graph
 
 
-def prepare_rating_graph(spark: SparkSession, base: str, n_users: int | None = DEFAULT_N_USERS) -> DataFrame:
+def prepare_rating_graph(
+    spark: SparkSession, base: str, n_users: int | None = DEFAULT_N_USERS, output: str | None = None
+) -> DataFrame:
     """Store edges, id maps, item features and unmatched scores; return the stored edges."""
-    path = _store(spark, "rating_graph", base, n_users=n_users)
+    path = output or _store(spark, "rating_graph", base, n_users=n_users)
     pipeline.prepare_rating_graph(_ratings(spark, base), _scores(spark, base), path, n_users)
     return graph_store.read_graph(spark, path).edges
 
@@ -315,11 +320,19 @@ def prepare_item_features(
 
 
 def resume_from_features(
-    spark: SparkSession, base: str, n_users: int | None = DEFAULT_N_USERS, seed: int = DEFAULT_SEED
+    spark: SparkSession, base: str, n_users: int | None = DEFAULT_N_USERS, seed: int = DEFAULT_SEED,
+    graph_path: str | None = None,
 ) -> DataFrame:
-    """Prepare and store the graph, then split its stored edges without the raw tables."""
-    path = _store(spark, "rating_graph", base, n_users=n_users)
-    pipeline.prepare_rating_graph(_ratings(spark, base), _scores(spark, base), path, n_users)
+    """Split the edges of a stored graph without the raw tables.
+
+    The graph is the one at ``graph_path``, or the newest that :func:`prepare_rating_graph` stored
+    for this input. It is prepared first only if there is none.
+    """
+    place = _place("rating_graph", base, n_users=n_users)
+    path = graph_path or last_run(spark, place, "unmatched_scores")
+    if path is None:
+        prepare_rating_graph(spark, base, n_users)
+        path = last_run(spark, place, "unmatched_scores")
     return pipeline.resume_split(spark, path, seed)
 
 
@@ -416,9 +429,9 @@ def rmse_by_split(
 
 def _batches(spark, base, n_users, batch_size):
     e = _graph(spark, base, n_users).edges
-    pairs = sampling.graph_pairs(e)
-    seeds = e.select("user_node_id").distinct()
-    return pairs, sampling.seed_batches(seeds, batch_size)
+    # User node ids are dense, so they are their own positions.
+    batch = F.floor(F.col("user_node_id") / F.lit(batch_size)).cast("long").alias("batch_id")
+    return sampling.graph_pairs(e), e.select("user_node_id").distinct().select("user_node_id", batch)
 
 
 def seed_batches(
@@ -480,9 +493,7 @@ def batch_inspect(
 def sage_mean_one_hop(spark: SparkSession, base: str, n_users: int | None = DEFAULT_N_USERS) -> DataFrame:
     """Per user and tag: mean item relevance over the user's edges."""
     f = _feats(spark, base, n_users)
-    return propagate.long_values(
-        propagate.propagate(f.graph.edges, f, 1)[1], "user_node_id", f
-    ).withColumnRenamed("value", "value")
+    return propagate.one_hop_user_means(f.graph.edges, f)
 
 
 def sage_mean_two_hop(spark: SparkSession, base: str, n_users: int | None = DEFAULT_N_USERS) -> DataFrame:
@@ -531,27 +542,33 @@ def edge_scores(
 # ----------------------------------------------------------------------------- models
 
 
-def _fit(spark, base, n_users, seed):
-    s, f = _split_and_stored_feats(spark, base, n_users, seed)
-    model, _ = learn.fit_rating_model(s, f)
-    path = _store(spark, "rating_model", base, n_users=n_users, seed=seed)
-    model.save(path)
-    return path, s, f
-
-
 def train_rating_model(
-    spark: SparkSession, base: str, n_users: int | None = DEFAULT_N_USERS, seed: int = DEFAULT_SEED
+    spark: SparkSession, base: str, n_users: int | None = DEFAULT_N_USERS, seed: int = DEFAULT_SEED,
+    output: str | None = None,
 ) -> DataFrame:
     """Fit the graph rating model on train edges, save it, and report RMSE per split."""
-    path, s, f = _fit(spark, base, n_users, seed)
-    return learn.evaluate_model(learn.RatingModel.load(spark, path), s, f)
+    s, f = _split_and_stored_feats(spark, base, n_users, seed)
+    vectors = learn.node_vectors(s, f)
+    model, _ = learn.fit_rating_model(s, f, vectors=vectors)
+    model.save(output or _store(spark, "rating_model", base, n_users=n_users, seed=seed))
+    return learn.evaluate_model(model, s, f, vectors)
 
 
 def rating_predictions(
-    spark: SparkSession, base: str, n_users: int | None = DEFAULT_N_USERS, seed: int = DEFAULT_SEED
+    spark: SparkSession, base: str, n_users: int | None = DEFAULT_N_USERS, seed: int = DEFAULT_SEED,
+    model_path: str | None = None,
 ) -> DataFrame:
-    """Fit and save the model, load it back, and predict every test edge row."""
-    path, s, f = _fit(spark, base, n_users, seed)
+    """Predict every test edge row with a saved model.
+
+    The model is the one at ``model_path``, or the newest that :func:`train_rating_model` saved for
+    this input. It is fitted first only if there is none.
+    """
+    place = _place("rating_model", base, n_users=n_users, seed=seed)
+    path = model_path or last_run(spark, place)
+    if path is None:
+        train_rating_model(spark, base, n_users, seed)
+        path = last_run(spark, place)
+    s, f = _split_and_stored_feats(spark, base, n_users, seed)
     pred = learn.predict(learn.RatingModel.load(spark, path), s, f)
     return pred.filter(F.col("split") == split.TEST).select(
         "user_node_id", "movie_node_id", "label", "prediction"
@@ -567,9 +584,8 @@ def als_rmse(
 
 def per_epoch_rmse(
     spark: SparkSession, base: str, n_users: int | None = DEFAULT_N_USERS, seed: int = DEFAULT_SEED,
-    batch_size: int = sampling.DEFAULT_BATCH_SIZE, epochs: int = 15,
+    epochs: int = 15,
 ) -> DataFrame:
-    """Loss and RMSE per split after each of 15 epochs over user batches."""
+    """Loss and RMSE per split after each of 15 epochs of gradient descent."""
     s, f = _split_and_stored_feats(spark, base, n_users, seed)
-    batches = sampling.seed_batches(split.seed_nodes(s, split.TRAIN), batch_size)
-    return learn.per_epoch_trace(s, f, batches, epochs=epochs)
+    return learn.per_epoch_trace(s, f, epochs)

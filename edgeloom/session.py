@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +48,29 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def new_run(spark: SparkSession, name: str) -> str:
+    """A new folder for the stored result ``name``, which :func:`last_run` finds in any session.
+
+    The folder lies beside the checkpoints of single applications. Runs never replace each other.
+    """
+    return f"{_runs(spark, name)}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def last_run(spark: SparkSession, name: str, written_last: str = "") -> str | None:
+    """The newest complete run of ``name``: one whose table ``written_last`` is there; else None."""
+    sc = spark.sparkContext
+    path = sc._jvm.org.apache.hadoop.fs.Path
+    store = path(_runs(spark, name)).getFileSystem(sc._jsc.hadoopConfiguration())
+    if not store.exists(path(_runs(spark, name))):
+        return None
+    runs = sorted((s.getPath().toString() for s in store.listStatus(path(_runs(spark, name)))), reverse=True)
+    return next((r for r in runs if store.exists(path(f"{r}/{written_last}/_SUCCESS"))), None)
+
+
+def _runs(spark: SparkSession, name: str) -> str:
+    return f"{checkpoint_dir(spark).rstrip('/').rpartition('/')[0]}/stored/{name}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Write ``df`` once into the shared checkpoint folder and continue from the stored copy.
 

@@ -177,7 +177,7 @@ def _neighbour_means(spark):
     vectors = spark.createDataFrame(
         [(0, [1.0, 0.0]), (1, [0.0, 2.0]), (2, [4.0, 4.0])], "movie_node_id long, x array<double>"
     )
-    out = propagate.neighbour_mean(pairs, vectors, 3, 2, "user", 3)
+    out = propagate.neighbour_mean(pairs, vectors, 3, 2, "user")
     return {r["user_node_id"]: list(r["x"]) for r in out.collect()}
 
 
