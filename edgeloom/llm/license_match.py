@@ -14,6 +14,7 @@ from edgeloom.llm.license_texts import TEXTS
 #: Beginnings of words that count as the same, and the spelling that is kept.
 SPELLINGS = {
     "licence": "license",
+    "sublicence": "sublicense",
     "sub license": "sublicense",
     "copyright owner": "copyright holder",
     "non infringement": "noninfringement",

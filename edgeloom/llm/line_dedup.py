@@ -32,10 +32,11 @@ def lines_of(docs: DataFrame, id_column: str = "doc_id", text_column: str = "tex
 
     ``codes`` has one character for each word, by its hash, so that words can be aligned as text.
     """
-    plain = F.trim(F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}]+", " "))
+    # Cleaned before the text is split, so that the filter below cannot repeat the work.
+    plain = F.trim(F.regexp_replace(F.lower(docs[text_column]), r"[^\p{L}\p{N}\n]+", " "))
     lines = docs.select(
-        docs[id_column].alias("doc_id"), F.monotonically_increasing_id().alias("row"), F.posexplode(F.split(docs[text_column], "\n")).alias("line", "text")
-    ).select("doc_id", "row", "line", plain.alias("words"))
+        docs[id_column].alias("doc_id"), F.monotonically_increasing_id().alias("row"), F.posexplode(F.split(plain, " ?\n ?")).alias("line", "words")
+    )
     spaces = F.length("words") - F.length(F.replace("words", F.lit(" "), F.lit("")))
     code = lambda word: F.char(F.pmod(F.xxhash64(word), F.lit(255)) + 1)
     codes = F.array_join(F.transform(F.split("words", " "), code), "")
