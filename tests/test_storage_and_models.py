@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import math
 import os
+import subprocess
+import sys
 import tempfile
 import time
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -149,7 +152,44 @@ def test_als_beats_mean_on_train(spark, base):
     assert res["train"].rmse < std
 
 
-def test_epoch_trace_shape(spark, base):
-    trace = jobs.per_epoch_rmse(spark, base, epochs=3).collect()
-    assert [r.epoch for r in trace] == [1, 2, 3]
-    assert all(r.train_rmse is not None and r.train_rmse >= 0 for r in trace)
+def test_training_trace_learns(spark, base):
+    trace = sorted(jobs.per_epoch_rmse(spark, base, epochs=4).collect())
+    assert [r.epoch for r in trace] == [1, 2, 3, 4]
+    assert all(later.loss < sooner.loss for sooner, later in zip(trace, trace[1:]))
+    labels = jobs.edges(spark, base).agg(F.stddev_pop("label").alias("deviation"), F.avg(F.col("label") ** 2).alias("square")).first()
+    assert trace[-1].train_rmse < 1.4 * labels.deviation < 0.6 * math.sqrt(labels.square)
+
+
+def test_full_run_equals_training(spark, base):
+    trained, full = (sorted(job(spark, base).collect()) for job in (jobs.train_rating_model, jobs.full_run_rmse))
+    assert [(r.split, r.n) for r in trained] == [(r.split, r.n) for r in full]
+    assert [r.rmse for r in trained] == pytest.approx([r.rmse for r in full], rel=1e-6)
+
+
+def test_stored_graph_and_model_are_used_again(spark, base, scratch):
+    graph_path, model_path = os.path.join(scratch, "graph"), os.path.join(scratch, "model")
+    jobs.prepare_rating_graph(spark, base, output=graph_path)
+    # A folder without tables: any step back to the raw ratings would fail.
+    nothing = os.path.join(scratch, "nothing")
+    resumed = jobs.resume_from_features(spark, nothing, graph_path=graph_path)
+    assert resumed.exceptAll(jobs.edge_split(spark, base)).count() == 0
+    learn.RatingModel(np.zeros(1100), np.zeros(1100), 12.5).save(model_path)
+    told = jobs.rating_predictions(spark, base, model_path=model_path)
+    assert {r.prediction for r in told.select("prediction").distinct().collect()} == {12.5}
+
+
+def test_stream_job_goes_on_from_its_checkpoint(spark, base, scratch):
+    first = jobs.ratings_stream_ingest(spark, base, output=scratch).count()
+    assert jobs.ratings_stream_ingest(spark, base, output=scratch).count() == first > 0
+
+
+def test_session_without_a_checkpoint_folder(base):
+    code = (
+        "import sys; from pyspark.sql import SparkSession; from edgeloom.plans import jobs; "
+        "s = SparkSession.builder.master('local[2]').config('spark.ui.enabled', 'false').getOrCreate(); "
+        "print('edges', jobs.edges(s, sys.argv[1]).count())"
+    )
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = os.environ | {"PYTHONPATH": root + os.pathsep + os.environ.get("PYTHONPATH", "")}
+    told = subprocess.run([sys.executable, "-c", code, base], env=env, capture_output=True, text=True, timeout=300)
+    assert "edges" in told.stdout, told.stderr[-2000:]
