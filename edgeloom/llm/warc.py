@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.llm.tables import open_store
+from edgeloom.llm.tables import open_store, stored
 
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 READ = (
@@ -95,12 +95,14 @@ def write_archives(
     rows = pages.select(
         pages[id_column].alias("page_id"), pages[url_column].alias("url"), payload.alias("html")
     ).withColumn("digest", F.sha1("html"))
-    # Only digests that occur again are joined; a frequent one is split by the skew join.
-    repeated = (
+    # Only digests that occur again are joined. They are stored first, because adaptive execution
+    # splits a frequent digest only if neither side of the join is an aggregate.
+    repeated = stored(
         rows.where(F.octet_length("html") >= least_revisit_bytes)
         .groupBy("digest")
         .agg(F.min("page_id").alias("first_id"), F.count("*").alias("copies"))
-        .where("copies > 1")
+        .where("copies > 1"),
+        "repeated-payloads",
     )
     first = F.when(F.col("page_id") != F.col("first_id"), F.col("first_id"))
     roles = rows.join(repeated, "digest", "left").select("page_id", "url", "html", first.alias("first_id"))
