@@ -9,12 +9,13 @@ the shared folder (see :mod:`edgeloom.session`). Later jobs and sessions find th
 from __future__ import annotations
 
 import dataclasses
+import functools
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgeloom.operators import encoder, features, graph, learn, propagate, sampling, selection, split
+from edgeloom.operators import catalog, encoder, features, graph, learn, propagate, sampling, selection, split
 from edgeloom.operators.graph import DEFAULT_N_USERS
 from edgeloom.operators.split import DEFAULT_SEED
 from edgeloom.plans import pipeline
@@ -589,3 +590,24 @@ def per_epoch_rmse(
     """Loss and RMSE per split after each of 15 epochs of gradient descent."""
     s, f = _split_and_stored_feats(spark, base, n_users, seed)
     return learn.per_epoch_trace(s, f, epochs)
+
+
+# ----------------------------------------------------------------------------- raw tables together
+
+
+def source_key_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per reference between the raw tables: rows, NULL keys, and keys that the other table lacks."""
+    references = [(name, "movieId", "movies") for name in ("ratings", "links", "tags", "genome_scores")]
+    references.append(("genome_scores", "tagId", "genome_tags"))
+    reports = [
+        catalog.unknown_keys(tables.read_raw(spark, base, name), column, tables.read_raw(spark, base, other)).select(
+            F.lit(name).alias("table_name"), F.lit(column).alias("column_name"), "*"
+        )
+        for name, column, other in references
+    ]
+    return functools.reduce(DataFrame.unionByName, reports)
+
+
+def user_tag_matches(spark: SparkSession, base: str) -> DataFrame:
+    """Per item and vocabulary tag, how many users typed that tag for the item."""
+    return catalog.match_user_tags(tables.scan_user_tags(spark, base), tables.scan_genome_tags(spark, base))

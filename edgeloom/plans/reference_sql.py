@@ -303,8 +303,27 @@ SCAN_GENOME_TAGS_SQL = "SELECT tagId, tag FROM genome_tags"
 RATINGS_AS_READ_SQL = "SELECT userId, movieId, rating, timestamp FROM ratings"
 SCORES_AS_READ_SQL = "SELECT movieId, tagId, relevance FROM genome_scores"
 
+SOURCE_KEY_REPORT_SQL = " UNION ALL ".join(
+    f"""SELECT '{name}' AS table_name, '{column}' AS column_name, count(*) AS n_rows,
+  count(*) FILTER ({column} IS NULL) AS n_null,
+  count(*) FILTER ({column} NOT IN (SELECT {column} FROM {other})) AS n_unknown,
+  count(DISTINCT {column}) FILTER ({column} NOT IN (SELECT {column} FROM {other})) AS n_unknown_ids
+FROM {name}"""
+    for name, column, other in [
+        ("ratings", "movieId", "movies"), ("links", "movieId", "movies"), ("tags", "movieId", "movies"),
+        ("genome_scores", "movieId", "movies"), ("genome_scores", "tagId", "genome_tags"),
+    ]
+)
+USER_TAG_MATCHES_SQL = r"""
+WITH typed AS (SELECT movieId, userId, trim(regexp_replace(lower(tag), '[\s\x0b\x{85}\pZ]+', ' ', 'g')) AS phrase FROM tags),
+known AS (SELECT tagId, trim(regexp_replace(lower(tag), '[\s\x0b\x{85}\pZ]+', ' ', 'g')) AS phrase FROM genome_tags)
+SELECT movieId, tagId, count(DISTINCT userId) AS n_users
+FROM typed JOIN known USING (phrase) WHERE phrase != '' GROUP BY movieId, tagId"""
+
 # Job name -> reference SQL of what it returns.
 BY_JOB = {
+    "source_key_report": SOURCE_KEY_REPORT_SQL,
+    "user_tag_matches": USER_TAG_MATCHES_SQL,
     "scan_movies": SCAN_MOVIES_SQL,
     "scan_links": SCAN_LINKS_SQL,
     "scan_user_tags": SCAN_USER_TAGS_SQL,

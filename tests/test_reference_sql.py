@@ -25,6 +25,7 @@ ODD_NAMES = [
     "full_outer_scores", "unmatched_scores", "edge_split", "edge_split_by_pair", "rmse_by_split",
     "khop_batch_sizes", "label_weights", "sage_mean_one_hop", "scan_ratings", "scan_scores",
     "filter_disabled", "homogeneous_edges", "message_edges", "undirected_message_edges",
+    "source_key_report", "user_tag_matches",
 ]
 
 
