@@ -98,8 +98,11 @@ def scan_secrets(
                 base = known_shapes(text)
                 spans = list(base)
                 for kind, (candidates, least_bits) in CLASSES.items():
+                    taken, k, reach = sorted(spans), 0, 0  # reach: where the finds that begin before m's end stop
                     for m in candidates.finditer(text):
-                        if fine.fullmatch(m[0]) or any(a < m.end() and m.start() < b for a, b, _ in spans):
+                        while k < len(taken) and taken[k][0] < m.end():
+                            k, reach = k + 1, max(reach, taken[k][1])
+                        if reach > m.start() or fine.fullmatch(m[0]):
                             continue
                         at = m.start()
                         spans += [(at + a, at + b, kind) for a, b in dense_stretches(m[0], least_bits)]
