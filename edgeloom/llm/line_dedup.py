@@ -25,43 +25,55 @@ LONG_WORD = 9
 #: A one in each of the four 16-bit fields of a 64-bit integer.
 FIELDS = 0x0001000100010001
 CARRY_BITS = 0x4000400040004000
+#: Words whose bits are counted in 4-bit fields; from 8 on the highest field could overflow.
+FEW = 7
+#: A one in each 4-bit field, and the lowest 4 bits of each 16-bit field.
+SMALL_FIELDS = 0x1111111111111111
+SUM_FIELDS = 0x000F000F000F000F
 
 
 def lines_of(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``doc_id``, ``row``, ``line`` (from 0), ``words`` and their ``key``, for lines of LEAST_WORDS words or more.
-
-    ``codes`` has one character for each word, by its hash, so that words can be aligned as text.
-    """
+    """``doc_id``, ``row``, ``line`` (from 0), its ``words`` and their ``key``, for lines of LEAST_WORDS words or more."""
     # Cleaned before the text is split, so that the filter below cannot repeat the work.
-    plain = F.trim(F.regexp_replace(F.lower(docs[text_column]), r"[^\p{L}\p{N}\n]+", " "))
+    plain = F.regexp_replace(F.lower(docs[text_column]), r"[^a-z0-9\n\p{L}\p{N}]+", " ")
     lines = docs.select(
-        docs[id_column].alias("doc_id"), F.monotonically_increasing_id().alias("row"), F.posexplode(F.split(plain, " ?\n ?")).alias("line", "words")
+        docs[id_column].alias("doc_id"), F.monotonically_increasing_id().alias("row"), F.posexplode(F.split(plain, "\n")).alias("line", "words")
     )
+    lines = lines.withColumn("words", F.trim("words"))
     spaces = F.length("words") - F.length(F.replace("words", F.lit(" "), F.lit("")))
-    code = lambda word: F.char(F.pmod(F.xxhash64(word), F.lit(255)) + 1)
-    codes = F.array_join(F.transform(F.split("words", " "), code), "")
-    return lines.where(spaces >= LEAST_WORDS - 1).select("*", F.xxhash64("words").alias("key"), codes.alias("codes"))
+    return lines.where(spaces >= LEAST_WORDS - 1).withColumn("key", F.xxhash64("words"))
 
 
 def simhash(lines: DataFrame) -> DataFrame:
-    """``doc_id, line, key, codes``, the 64-bit ``simhash`` of the words, and the hash of a long word.
+    """``doc_id, line, key``, the 64-bit ``simhash`` of the words, their ``codes``, and the hash of a long word.
 
-    A bit is set if it is set in the hashes of more than half of the words. Four bits are counted
-    in one number, in fields of 16 bits each.
+    A bit is set if it is set in the hashes of more than half of the words. Bits are counted side by
+    side in one number: for up to FEW words in fields of 4 bits, and these sums in fields of 16 bits.
+    ``codes`` has one character for each word, by its hash, so that words can be aligned as text.
     """
-    line = ["row", "doc_id", "line", "key", "codes"]
-    parts = F.split("words", " ")
-    parts = F.when(F.size(parts) <= MOST_COUNTED_WORDS, parts).otherwise(F.array("words"))
-    words = lines.select(*line, F.explode(parts).alias("word")).select(*line, "word", F.xxhash64("word").alias("hash"))
-    fields = [F.sum(F.shiftrightunsigned("hash", i).bitwiseAND(F.lit(FIELDS))).alias(f"f{i}") for i in range(16)]
-    long = F.when(F.length("word") >= LONG_WORD, F.col("hash"))
-    counted = words.groupBy(*line).agg(F.count("*").alias("n"), F.min(long).alias("long"), F.min("hash").alias("least"), *fields)
+    line = ["row", "doc_id", "line", "key"]
+    words = lines.select(*line, F.split("words", " ").alias("words"))
+    words = words.select(*line, "words", F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
+    codes = F.array_join(F.transform("hashes", lambda h: F.char(F.pmod(h, F.lit(255)) + 1)), "")
+    long = F.array_min(F.transform("words", lambda w: F.when(F.length(w) >= LONG_WORD, F.xxhash64(w))))
+    counted = F.when(F.size("hashes") <= MOST_COUNTED_WORDS, F.col("hashes")).otherwise(F.array("key"))
+    line += ["codes", "long", "n"]
+    hashed = words.select(
+        "*", codes.alias("codes"), F.coalesce(long, F.array_min("hashes")).alias("long"), F.size(counted).alias("n"), counted.alias("counted")
+    )
+    few = F.transform(F.sequence(F.lit(1), F.col("n"), F.lit(FEW)), lambda k: F.slice("counted", k, F.lit(FEW)))
+    parts = hashed.select(*line, F.explode(few).alias("few"))
+    parts = parts.select(*line, *(F.coalesce(F.get("few", F.lit(k)), F.lit(0)).alias(f"h{k}") for k in range(FEW)))
+    small = lambda i: sum((F.shiftrightunsigned(f"h{k}", i).bitwiseAND(F.lit(SMALL_FIELDS)) for k in range(FEW)), F.lit(0))
+    parts = parts.select(*line, *(small(i).alias(f"s{i}") for i in range(4)))
+    # Bit i of each 16-bit field was counted in sum i % 4, from its bit i // 4 * 4 on.
+    sums = [F.sum(F.shiftrightunsigned(f"s{i % 4}", i // 4 * 4).bitwiseAND(F.lit(SUM_FIELDS))).alias(f"f{i}") for i in range(16)]
     bits = F.lit(0).cast("bigint")
     for i in range(16):
         # Adding 0x3FFF - n to twice the count carries into bit 14 if that exceeds n, the words.
-        above = F.col(f"f{i}") * 2 + (0x3FFF - F.col("n")) * FIELDS
+        above = F.col(f"f{i}") * 2 + (0x3FFF - F.col("n").cast("bigint")) * FIELDS
         bits = bits.bitwiseOR(F.shiftleft(F.shiftrightunsigned(above.bitwiseAND(F.lit(CARRY_BITS)), 14), i))
-    return counted.select("doc_id", "line", "key", "codes", bits.alias("simhash"), F.coalesce("long", "least").alias("long"))
+    return parts.groupBy(*line).agg(*sums).select("doc_id", "line", "key", "codes", bits.alias("simhash"), "long")
 
 
 def edit_similarity(a: Column, b: Column) -> Column:
