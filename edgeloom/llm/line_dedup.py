@@ -1,8 +1,9 @@
 """Repeated lines of a corpus, exact or with small edits, in DataFrame operations only.
 
-Lines are compared by the letters and digits of their words. A SimHash of the words is cut into
-blocks; lines that differ in fewer bits than there are blocks share one. Lines that share a block
-and one long word are linked to one of them, if the edit similarity of their words confirms it.
+Lines are compared by the letters and digits of their words. Two lines with few edits share many
+pairs of neighbouring words. Each line is keyed by those of its pairs that have the least hashes,
+where long words, which are seldom, count more. Lines that share a key are linked to one of them,
+if the edit similarity of their words confirms it.
 """
 
 from __future__ import annotations
@@ -10,70 +11,49 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.llm.components import connected_groups, links_to_leaders
+from edgeloom.llm.components import connected_groups, similar_links
 from edgeloom.llm.tables import stored
 
 LEAST_WORDS = 5
 LEAST_SIMILARITY = 0.8
-BLOCKS = 4
-#: Longer lines count as one word, so only equal ones are linked: their counts would not fit 15 bits.
-MOST_COUNTED_WORDS = 16_383
 #: Words that are aligned at once.
 ALIGNED = 250
-#: Letters of a word that is seldom enough to narrow a block.
-LONG_WORD = 9
-#: A one in each of the four 16-bit fields of a 64-bit integer.
-FIELDS = 0x0001000100010001
-CARRY_BITS = 0x4000400040004000
-#: Words whose bits are counted in 4-bit fields; from 8 on the highest field could overflow.
-FEW = 7
-#: A one in each 4-bit field, and the lowest 4 bits of each 16-bit field.
-SMALL_FIELDS = 0x1111111111111111
-SUM_FIELDS = 0x000F000F000F000F
+#: Pairs of words that key a line. Lines of up to so many words are keyed by all their pairs.
+KEYS = 16
+#: Pairs of words that a line has beyond a less similar one, to find others that have them too.
+REST = 12
+#: A pair of words counts twice as much for every two letters, up to this many letters.
+MOST_LETTERS = 16
 
 
 def lines_of(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``doc_id``, ``row``, ``line`` (from 0), its ``words`` and their ``key``, for lines of LEAST_WORDS words or more."""
+    """``doc_id``, ``line`` (from 0), its ``words`` and their ``key``, for lines of LEAST_WORDS words or more."""
     # Cleaned before the text is split, so that the filter below cannot repeat the work.
     plain = F.regexp_replace(F.lower(docs[text_column]), r"[^a-z0-9\n\p{L}\p{N}]+", " ")
-    lines = docs.select(
-        docs[id_column].alias("doc_id"), F.monotonically_increasing_id().alias("row"), F.posexplode(F.split(plain, "\n")).alias("line", "words")
-    )
+    lines = docs.select(docs[id_column].alias("doc_id"), F.posexplode(F.split(plain, "\n")).alias("line", "words"))
     lines = lines.withColumn("words", F.trim("words"))
     spaces = F.length("words") - F.length(F.replace("words", F.lit(" "), F.lit("")))
     return lines.where(spaces >= LEAST_WORDS - 1).withColumn("key", F.xxhash64("words"))
 
 
-def simhash(lines: DataFrame) -> DataFrame:
-    """``doc_id, line, key``, the 64-bit ``simhash`` of the words, their ``codes``, and the hash of a long word.
+def keyed(lines: DataFrame) -> DataFrame:
+    """``doc_id, line, key``, the ``codes`` of the words and the ``keys`` of some word pairs.
 
-    A bit is set if it is set in the hashes of more than half of the words. Bits are counted side by
-    side in one number: for up to FEW words in fields of 4 bits, and these sums in fields of 16 bits.
     ``codes`` has one character for each word, by its hash, so that words can be aligned as text.
+    The last word makes a pair by itself.
     """
-    line = ["row", "doc_id", "line", "key"]
+    line = ["doc_id", "line", "key"]
     words = lines.select(*line, F.split("words", " ").alias("words"))
-    words = words.select(*line, "words", F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
+    words = words.select(*line, F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"), F.transform("words", F.length).alias("letters"))
     codes = F.array_join(F.transform("hashes", lambda h: F.char(F.pmod(h, F.lit(255)) + 1)), "")
-    long = F.array_min(F.transform("words", lambda w: F.when(F.length(w) >= LONG_WORD, F.xxhash64(w))))
-    counted = F.when(F.size("hashes") <= MOST_COUNTED_WORDS, F.col("hashes")).otherwise(F.array("key"))
-    line += ["codes", "long", "n"]
-    hashed = words.select(
-        "*", codes.alias("codes"), F.coalesce(long, F.array_min("hashes")).alias("long"), F.size(counted).alias("n"), counted.alias("counted")
-    )
-    few = F.transform(F.sequence(F.lit(1), F.col("n"), F.lit(FEW)), lambda k: F.slice("counted", k, F.lit(FEW)))
-    parts = hashed.select(*line, F.explode(few).alias("few"))
-    parts = parts.select(*line, *(F.coalesce(F.get("few", F.lit(k)), F.lit(0)).alias(f"h{k}") for k in range(FEW)))
-    small = lambda i: sum((F.shiftrightunsigned(f"h{k}", i).bitwiseAND(F.lit(SMALL_FIELDS)) for k in range(FEW)), F.lit(0))
-    parts = parts.select(*line, *(small(i).alias(f"s{i}") for i in range(4)))
-    # Bit i of each 16-bit field was counted in sum i % 4, from its bit i // 4 * 4 on.
-    sums = [F.sum(F.shiftrightunsigned(f"s{i % 4}", i // 4 * 4).bitwiseAND(F.lit(SUM_FIELDS))).alias(f"f{i}") for i in range(16)]
-    bits = F.lit(0).cast("bigint")
-    for i in range(16):
-        # Adding 0x3FFF - n to twice the count carries into bit 14 if that exceeds n, the words.
-        above = F.col(f"f{i}") * 2 + (0x3FFF - F.col("n").cast("bigint")) * FIELDS
-        bits = bits.bitwiseOR(F.shiftleft(F.shiftrightunsigned(above.bitwiseAND(F.lit(CARRY_BITS)), 14), i))
-    return parts.groupBy(*line).agg(*sums).select("doc_id", "line", "key", "codes", bits.alias("simhash"), "long")
+
+    def pair(h: Column, k: Column) -> Column:
+        letters = F.get("letters", k) + F.coalesce(F.get("letters", k + 1), F.lit(0))
+        halvings = F.shiftright(F.least(letters, F.lit(MOST_LETTERS)), 1)
+        return F.call_function("shiftrightunsigned", F.xxhash64(h, F.get("hashes", k + 1)), halvings)
+
+    keys = F.slice(F.sort_array(F.array_distinct(F.transform("hashes", pair))), 1, KEYS)
+    return words.select(*line, codes.alias("codes"), keys.alias("keys"))
 
 
 def edit_similarity(a: Column, b: Column) -> Column:
@@ -93,6 +73,16 @@ def edit_similarity(a: Column, b: Column) -> Column:
     return 1 - F.aggregate(stretches, F.lit(0), edits) / longest
 
 
+def beyond(a: Column, b: Column) -> Column:
+    """Hashes of up to REST pairs of neighbouring words in the codes ``a`` and not in ``b``."""
+
+    def pairs(codes: Column) -> Column:
+        words = F.split(codes, "")
+        return F.transform(F.arrays_zip(words.alias("w"), F.slice(words, 2, F.length(codes)).alias("next")), lambda x: F.hash(x))
+
+    return F.slice(F.sort_array(F.array_except(pairs(a), pairs(b))), 1, REST)
+
+
 def repeated_lines(docs: DataFrame, least_similarity: float = LEAST_SIMILARITY) -> DataFrame:
     """Every line that repeats another one, and the occurrence that stays.
 
@@ -101,19 +91,22 @@ def repeated_lines(docs: DataFrame, least_similarity: float = LEAST_SIMILARITY)
     words are never repeats; null and empty texts have no lines; rows of ``docs`` with the same id
     and text are taken as one document, a null id as the smallest.
     """
-    occurrences = stored(simhash(lines_of(docs)), "lines")
-    width = 64 // BLOCKS
-    blocks = [F.shiftrightunsigned("simhash", k * width).bitwiseAND(F.lit((1 << width) - 1)) for k in range(BLOCKS)]
-    keys = F.array(*(F.xxhash64(F.lit(k), block, "long") for k, block in enumerate(blocks)))
-    members = occurrences.select(F.explode(keys).alias("bucket"), F.col("key").alias("item")).withColumnRenamed("bucket", "key")
-    pairs = stored(links_to_leaders(members, salt=1), "line-pairs")
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    texts = stored(occurrences.select("key", "codes").join(ends, "key").distinct(), "line-codes")
-    sides = [texts.select(F.col("key").alias(s), F.col("codes").alias(f"codes_{s}")) for s in "ab"]
-    similar = pairs.join(sides[0], "a").join(sides[1], "b").where(
-        edit_similarity(F.col("codes_a"), F.col("codes_b")) >= least_similarity
-    )
-    groups = connected_groups(similar.select("a", "b")).withColumnRenamed("item", "key")
+    occurrences = stored(keyed(lines_of(docs)), "lines")
+    members = occurrences.select(F.explode("keys").alias("bucket"), F.col("key").alias("item")).withColumnRenamed("bucket", "key")
+
+    def check(links: DataFrame) -> DataFrame:
+        links = stored(links, "line-pairs")
+        ends = links.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+        texts = stored(occurrences.select("key", "codes").join(ends, "key").dropDuplicates(["key"]), "line-codes")
+        sides = [texts.select(F.col("key").alias(s), F.col("codes").alias(f"codes_{s}")) for s in "ab"]
+        return links.join(sides[0], "a").join(sides[1], "b").select(
+            "a",
+            "b",
+            (edit_similarity(F.col("codes_a"), F.col("codes_b")) >= least_similarity).alias("similar"),
+            beyond(F.col("codes_a"), F.col("codes_b")).alias("rest"),
+        )
+
+    groups = connected_groups(similar_links(members, check)).withColumnRenamed("item", "key")
     grouped = occurrences.join(groups, "key", "left").select("doc_id", "line", F.coalesce("first", "key").alias("group"))
     place = F.struct("doc_id", "line")
     kept = grouped.groupBy("group").agg(F.min(place).alias("kept"), F.max(place).alias("last")).where("kept != last")
