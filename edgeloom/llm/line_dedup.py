@@ -16,8 +16,6 @@ from edgeloom.llm.tables import stored
 
 LEAST_WORDS = 5
 LEAST_SIMILARITY = 0.8
-#: Words that are aligned at once.
-ALIGNED = 250
 #: Pairs of words that key a line. Lines of up to so many words are keyed by all their pairs.
 KEYS = 16
 #: Pairs of words that a line has beyond a less similar one, to find others that have them too.
@@ -56,21 +54,11 @@ def keyed(lines: DataFrame) -> DataFrame:
     return words.select(*line, codes.alias("codes"), keys.alias("keys"))
 
 
-def edit_similarity(a: Column, b: Column) -> Column:
-    """1 less the edit distance over the longer length; long lines are aligned in stretches.
-
-    A stretch with more than a fifth of edits counts as wholly different. So for lines over ALIGNED
-    words this can only be lower than the true similarity.
-    """
-    longest = F.greatest(F.length(a), F.length(b))
-    part = lambda x, k: F.substring(x, k * ALIGNED + 1, F.lit(ALIGNED))
-
-    def edits(total: Column, k: Column) -> Column:
-        found = F.levenshtein(part(a, k), part(b, k), ALIGNED // 5)
-        return total + F.when(found < 0, F.lit(ALIGNED)).otherwise(found)
-
-    stretches = F.sequence(F.lit(0), F.floor((longest - 1) / ALIGNED).cast("int"))
-    return 1 - F.aggregate(stretches, F.lit(0), edits) / longest
+def are_similar(a: Column, b: Column, least_similarity: float) -> Column:
+    """Whether 1 less the edit distance over the longer length is at least ``least_similarity``."""
+    longest, shortest = F.greatest(F.length(a), F.length(b)), F.least(F.length(a), F.length(b))
+    most = F.floor(longest * (1 - least_similarity) + 1e-9).cast("int")
+    return F.when(longest - shortest > most, False).otherwise(F.call_function("levenshtein", a, b, most) >= 0)
 
 
 def beyond(a: Column, b: Column) -> Column:
@@ -102,7 +90,7 @@ def repeated_lines(docs: DataFrame, least_similarity: float = LEAST_SIMILARITY)
         return links.join(sides[0], "a").join(sides[1], "b").select(
             "a",
             "b",
-            (edit_similarity(F.col("codes_a"), F.col("codes_b")) >= least_similarity).alias("similar"),
+            are_similar(F.col("codes_a"), F.col("codes_b"), least_similarity).alias("similar"),
             beyond(F.col("codes_a"), F.col("codes_b")).alias("rest"),
         )
 
