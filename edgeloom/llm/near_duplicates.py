@@ -3,7 +3,7 @@
 A document is the weighted set of its five-word shingles: how often each occurs, times how rare its
 words are. Samples of the set agree between two documents as often as their weighted Jaccard
 similarity says. Documents that agree in all samples of a band are linked to one of them, and every
-link is checked against the true similarity.
+link is checked against the true similarity. Those unlike that one are linked again by what it lacks.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.llm.components import connected_groups, links_to_leaders
+from edgeloom.llm.components import connected_groups, similar_links
 from edgeloom.llm.tables import map_array, stored, write_bytes
 from edgeloom.llm.word_blocks import Block, count_over_blocks, load_block, totals_of, write_blocks
 from edgeloom.llm.words import MIX, hash_windows, inside, scramble, sums
@@ -25,7 +25,10 @@ LEAST_SIMILARITY = 0.8
 #: A pair at the least similarity shares a band with probability 1 - (1 - 0.8 ** 3) ** 16 = 0.99999.
 BANDS, BAND_SAMPLES = 16, 3
 SEED = 20
+#: Shingles that a document has beyond a less similar one, to find others that have them too.
+REST = 16
 SIGNATURE = "doc_id bigint, text_key bigint, block string, position int, bands array<bigint>"
+CHECKED = "similar boolean, rest array<bigint>"
 SHINGLES = "text_key bigint, shingles binary, weights binary"
 
 
@@ -107,6 +110,14 @@ def weighted_jaccard(a: Shingles, b: Shingles) -> float:
     return shared / max(1e-9, float(a.weights.sum()) + float(b.weights.sum()) - shared)
 
 
+def beyond(a: Shingles, b: Shingles) -> np.ndarray:
+    """Hashes of up to REST shingles that ``a`` has more of than ``b``, the same choice for all documents."""
+    at = np.minimum(np.searchsorted(b.keys, a.keys), len(b.keys) - 1)
+    # The weight of one shingle differs a little between documents, by rounding.
+    more = (b.keys[at] != a.keys) | (a.weights > b.weights[at] * 1.001)
+    return np.sort(scramble(a.keys[more]))[:REST].view("i8")
+
+
 def near_duplicates(docs: DataFrame, folder: str, least_similarity: float = LEAST_SIMILARITY) -> DataFrame:
     """Each document with the group of near copies it belongs to.
 
@@ -163,7 +174,7 @@ def near_duplicates(docs: DataFrame, folder: str, least_similarity: float = LEAS
     members = texts.select(F.explode("bands").alias("key"), F.col("text_key").alias("item"))
 
     def check(links: DataFrame) -> DataFrame:
-        """The links between texts that are similar enough."""
+        """Whether the linked texts are similar enough, and what ``a`` has beyond ``b``."""
         links = stored(links, "candidates")
         ends = links.select(F.explode(F.array("a", "b")).alias("text_key")).distinct()
         places = texts.select("text_key", "block", "position").join(ends, "text_key")
@@ -171,16 +182,17 @@ def near_duplicates(docs: DataFrame, folder: str, least_similarity: float = LEAS
         found = F.struct("shingles", "weights")
         sides = [shingles.select(F.col("text_key").alias(s), found.alias(f"of_{s}")) for s in "ab"]
 
-        @F.pandas_udf("double")
-        def similarity(a: pd.DataFrame, b: pd.DataFrame) -> pd.Series:
+        @F.pandas_udf(CHECKED)
+        def compared(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
             sets = [
                 [Shingles(np.frombuffer(k, "<u8"), np.frombuffer(w, "<f4"), None) for k, w in zip(x["shingles"], x["weights"])]
                 for x in (a, b)
             ]
-            return pd.Series(map(weighted_jaccard, *sets), dtype="f8")
+            similar = [weighted_jaccard(*pair) >= least_similarity for pair in zip(*sets)]
+            return pd.DataFrame({"similar": similar, "rest": list(map(beyond, *sets))})
 
         both = links.join(sides[0], "a").join(sides[1], "b")
-        return both.where(similarity("of_a", "of_b") >= least_similarity).select("a", "b")
+        return both.select("a", "b", compared("of_a", "of_b").alias("found")).select("a", "b", "found.*")
 
     def shingles_of(rows: pd.DataFrame) -> pd.DataFrame:
         name = rows["block"].iloc[0]
@@ -196,14 +208,7 @@ def near_duplicates(docs: DataFrame, folder: str, least_similarity: float = LEAS
             }
         )
 
-    similar = stored(check(links_to_leaders(members)), "similar")
-    groups = stored(connected_groups(similar), "groups")
-    # A second leader for each bucket, for those texts that are not yet in its group.
-    side = lambda c: groups.select(F.col("item").alias(c), F.col("first").alias(f"group_{c}"))
-    more = links_to_leaders(members, SEED).join(side("a"), "a", "left").join(side("b"), "b", "left")
-    apart = more.where("coalesce(group_a, a) != coalesce(group_b, b)").select("a", "b")
-    groups = connected_groups(similar.unionByName(check(apart)))
-
+    groups = connected_groups(similar_links(members, check))
     group = F.coalesce("first", "text_key").alias("group")
     labelled = signed.join(groups.withColumnRenamed("item", "text_key"), "text_key", "left").select("doc_id", group)
     sizes = (
