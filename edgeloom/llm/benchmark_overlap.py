@@ -21,8 +21,10 @@ Q = 12
 CHARS_PER_EDIT = 20
 #: Longer items are searched in overlapping passages of this length, so parts of them are found.
 PASSAGE = 160
+#: So are shorter ones, at small steps, so that any quote of QUOTE + QUOTE_STEP characters is found.
+QUOTE, QUOTE_STEP = 80, 20
 #: Characters of benchmark text that are sent to the executors at a time.
-PART_CHARS = 20_000_000
+PART_CHARS = 7_000_000
 SLICE_CHARS = 2_000_000
 LEAKS = "array<struct<item_id bigint, start bigint, end bigint, edits bigint>>"
 SPACE, GAP = 32, 0
@@ -75,12 +77,13 @@ def index_passages(items: list[tuple[int, str]]) -> Passages:
     owners, codes = [], []
     for item, text in items:
         whole = np.trim_zeros(folded(text or "")[0] - SPACE) + np.uint32(SPACE)
-        starts = range(0, max(1, len(whole) - PASSAGE // 2), PASSAGE // 2) if len(whole) > PASSAGE else [0]
-        for start in starts:
-            part = whole[min(start, max(0, len(whole) - PASSAGE)) :][:PASSAGE]
-            if len(part) >= Q:
-                owners.append(item)
-                codes.append(part)
+        for size, step in ((PASSAGE, PASSAGE // 2), (QUOTE, QUOTE_STEP)):
+            last = max(0, len(whole) - size)
+            for start in [*range(0, last, step), last]:
+                part = whole[start : start + size]
+                if len(part) >= Q and (size == PASSAGE or last):
+                    owners.append(item)
+                    codes.append(part)
     lengths = np.array([len(x) for x in codes], "i8")
     edits = np.maximum(0, np.minimum(lengths // CHARS_PER_EDIT, lengths // Q - 1))
     grams = [gram_hashes(x) for x in codes]
