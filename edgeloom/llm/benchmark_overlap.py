@@ -167,9 +167,10 @@ def leaks_in(texts: pd.Series, known: Passages) -> list[list[dict]]:
         joined = np.concatenate([x for codes, _ in parts for x in (codes, np.array([GAP], "u4"))])
         spans: dict[tuple[int, int], list[int]] = {}
         for p, a, b, cost in find_passages(joined, known):
-            k = int(np.searchsorted(begins, a, "right")) - 1
+            # An end can reach into the next text, where edits cost as much as missing characters.
+            k = int(np.searchsorted(begins, (a + b) // 2, "right")) - 1
             places = parts[k][1]
-            a, b = a - begins[k], min(b - begins[k], len(places))
+            a, b = max(0, a - begins[k]), min(b - begins[k], len(places))
             if a < b:
                 old = spans.setdefault((k, known.items[p]), [int(places[a]), int(places[b - 1]) + 1, cost])
                 old[:] = min(old[0], int(places[a])), max(old[1], int(places[b - 1]) + 1), min(old[2], cost)
