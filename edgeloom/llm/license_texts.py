@@ -1,4 +1,6 @@
-"""Texts of well-known short licences, and the usual notices of longer ones."""
+"""Texts of well-known licences, and the usual notices of longer ones."""
+
+from importlib.resources import files
 
 MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -51,11 +53,43 @@ IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISI
 OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
 """
 
+BSD_3_CLAUSE = BSD_2_CLAUSE.replace(
+    "THIS SOFTWARE IS PROVIDED",
+    """3. Neither the name of the copyright holder nor the names of its contributors may be used to
+endorse or promote products derived from this software without specific prior written permission.
+
+THIS SOFTWARE IS PROVIDED""",
+)
+
+#: SPDX identifier, text, and the titles that usually stand above it.
+SHORT = [
+    ("MIT", MIT, ["MIT License", "The MIT License", "The MIT License (MIT)"]),
+    ("ISC", ISC, ["ISC License", "The ISC License", "ISC License (ISC)"]),
+    ("BSD-2-Clause", BSD_2_CLAUSE, ["BSD 2-Clause License", "The 2-Clause BSD License", "Simplified BSD License"]),
+    ("BSD-3-Clause", BSD_3_CLAUSE, ["BSD 3-Clause License", "The 3-Clause BSD License", "New BSD License"]),
+]
+END = "END OF TERMS AND CONDITIONS"
+
+
+def whole_texts() -> list[tuple[str, str]]:
+    """Short licences with and without title and rights line, long ones with and without appendix."""
+    found = [
+        (name, f"{title}\n{rights}\n{text}")
+        for name, text, titles in SHORT
+        for title in ["", *titles]
+        for rights in ("", "All rights reserved.")
+    ]
+    for file in sorted(files(__package__).joinpath("licenses").iterdir(), key=lambda f: f.name):
+        name, text = file.name.removesuffix(".txt"), file.read_text("utf-8")
+        found.append((name, text))
+        if END in text:
+            found.append((name, text[: text.index(END)] + END))
+    return found
+
+
 #: SPDX identifier and text. The notices are what a work under a longer licence usually states.
 TEXTS = [
-    ("MIT", MIT),
-    ("ISC", ISC),
-    ("BSD-2-Clause", BSD_2_CLAUSE),
+    *whole_texts(),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
