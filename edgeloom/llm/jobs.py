@@ -12,7 +12,9 @@ from edgeloom.llm.license_match import known_licenses, match_licenses
 from edgeloom.llm.line_dedup import repeated_lines
 from edgeloom.llm.near_duplicates import near_duplicates
 from edgeloom.llm.packing import pack_documents
+from edgeloom.llm.passage_dedup import repeated_passages, without_passages
 from edgeloom.llm.quality import learn_quality, with_quality
+from edgeloom.llm.ranked_search import index_documents, search
 from edgeloom.llm.secret_scan import scan_secrets
 from edgeloom.llm.tables import id_and_text, read_table
 from edgeloom.llm.token_files import read_documents, write_corpus
@@ -96,3 +98,17 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     docs = id_and_text(read_table(spark, folder, "documents"))
     found = with_leaks(docs, read_table(spark, folder, "benchmark"), "leaks")
     return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's words less the passages of 50 words that earlier documents have, as counts and a checksum."""
+    docs = read_table(spark, folder, "documents")
+    cleaned = without_passages(docs, repeated_passages(docs))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def documents_for_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """For every benchmark item the 50 documents that match its terms best."""
+    index = fresh_folder(spark, "index")
+    blocks = index_documents(read_table(spark, folder, "documents"), index)
+    return search(read_table(spark, folder, "benchmark"), blocks, index)

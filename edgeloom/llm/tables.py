@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from edgeloom.session import fresh_folder
 
+#: Stands for a null id where ids are put in order, before all others.
+NO_ID = -(2**63)
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The parquet table ``name`` of a folder of tables."""

@@ -14,6 +14,11 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], "u8")
 
 
+def lower_ascii(text: str) -> str:
+    """``text`` with A-Z in lower case and every other character as it is."""
+    return text.encode().lower().decode()
+
+
 def hash_words(words: Sequence[str]) -> np.ndarray:
     """A 64-bit hash of each word, the same in every process."""
     if not len(words):
