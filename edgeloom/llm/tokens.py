@@ -11,7 +11,8 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 #: Pieces that pre-tokenization never joins: white space with the letters or other characters after it.
-PIECE = re.compile(r"\s*[A-Za-zÀ-ÖØ-öø-ɏ]++(?=[\s,.!?;:])|\s*\S+|\s+")
+#: The letter İ is left out of the words: in lower case it has a mark of its own, which goes with what follows.
+PIECE = re.compile(r"\s*[A-Za-zÀ-ÖØ-öø-įı-ɏ]++(?=[\s,.!?;:])|\s*\S+|\s+")
 #: Characters that libraries disagree on whether they are white space.
 UNCLEAR_SPACE = re.compile("[\x1c-\x1f]")
 #: Distinct pieces whose ids a worker remembers (about 150 bytes each) before it starts afresh.

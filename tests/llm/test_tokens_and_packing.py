@@ -27,7 +27,7 @@ def test_pieces_encode_like_whole_texts(tokenizers, name):
         encoder = Encoder(source.read())
 
     @settings(max_examples=300, deadline=None)
-    @given(st.text(st.sampled_from("ab Éß .,!'s\t\n ́\u001c19<|>文"), max_size=40))
+    @given(st.text(st.sampled_from("ab Éßİ .,!'s\t\n ́\u001c19<|>文"), max_size=40))
     def same(text):
         ids = np.frombuffer(encoder.encode([text])[0], "<u4").tolist()
         assert ids == whole.encode(text, add_special_tokens=False).ids
