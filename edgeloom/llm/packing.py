@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from edgeloom.llm.tables import id_and_text, stored
 from edgeloom.llm.tokens import encoder, share_tokenizer
 
+#: Pieces that one task packs at most, about; they take some 100 MB.
+LARGEST_GROUP = 1_000_000
 PIECE = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 PLACED = f"{PIECE}, packed_in bigint, bin bigint, offset bigint, moves boolean"
 
@@ -100,15 +102,14 @@ def pack_documents(
     end_id: int,
     capacity: int = 1024,
     group_size: int = 50_000,
-    exchanges: int = 3,
 ) -> DataFrame:
     """Every piece of every document with its sequence and its place there.
 
     Returns ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``. Pieces of a sequence
     lie side by side from 0 and never exceed ``capacity``. Repeated rows are packed as often as
-    they occur, null ids stay null, an empty table gives an empty result. Groups of at most about
-    ``group_size`` pieces are packed in one task each; ``exchanges`` bounds how often open groups
-    swap pieces.
+    they occur, null ids stay null, an empty table gives an empty result. Groups of about
+    ``group_size`` pieces are packed in one task each. Open groups swap pieces in half as many groups
+    each turn, of at most LARGEST_GROUP pieces, until one is left or nothing is gained.
     """
     pieces = stored(cut_into_pieces(docs, tokenizer, end_id, capacity), "pieces")
     number = F.monotonically_increasing_id()
@@ -125,25 +126,27 @@ def pack_documents(
         moves = (filled[bins] < capacity) & (above | (bins == filled.argmin()))
         return rows.assign(bin=bins, offset=offsets, moves=moves)
 
-    def pack_groups(open_pieces: DataFrame, turn: int) -> DataFrame:
-        groups = max(1, -(-open_pieces.count() // group_size))
-        dealt = open_pieces.withColumn("packed_in", F.lit(turn * 2**24) + number % groups)
-        return stored(dealt.groupBy("packed_in").applyInPandas(pack, PLACED), "packed")
+    def pack_groups(open_pieces: DataFrame, groups: int, turn: int) -> DataFrame:
+        dealt = F.pmod(F.xxhash64(number, F.lit(turn)), F.lit(groups))
+        numbered = open_pieces.withColumn("packed_in", F.lit(turn * 2**24) + dealt)
+        return stored(numbered.groupBy("packed_in").applyInPandas(pack, PLACED), "packed")
 
     columns = pieces.columns
-    packed = pack_groups(pieces.where(F.col("length") < capacity), 0)
-    settled = []
-    for turn in range(1, exchanges + 1):
+    bins = F.count_distinct("packed_in", "bin").alias("bins")
+    short = pieces.where(F.col("length") < capacity)
+    groups, turn, settled = max(1, -(-short.count() // group_size)), 0, []
+    packed = pack_groups(short, groups, turn)
+    while groups > 1:
         moving = packed.where("moves")
-        bins = F.count_distinct("packed_in", "bin")
-        before = moving.agg(bins.alias("bins"), F.count_distinct("packed_in").alias("groups")).first()
-        if before["groups"] < 2:
+        before = moving.agg(bins, F.count("*").alias("n"), F.count_distinct("packed_in").alias("groups")).first()
+        fewer = max(-(-min(groups, before["groups"]) // 2), -(-before["n"] // LARGEST_GROUP))
+        if before["groups"] < 2 or fewer >= groups:
             break
-        again = pack_groups(moving.select(columns), turn)
-        if again.agg(bins).first()[0] >= before["bins"]:
-            break
-        settled.append(packed.where(~F.col("moves")))
-        packed = again
+        groups, turn = fewer, turn + 1
+        again = pack_groups(moving.select(columns), groups, turn)
+        if again.agg(bins).first()["bins"] < before["bins"]:
+            settled.append(packed.where(~F.col("moves")))
+            packed = again
     for part in settled:
         packed = packed.unionByName(part)
     sequence = (F.col("packed_in") * 2**32 + F.col("bin")).alias("sequence_id")
