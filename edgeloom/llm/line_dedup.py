@@ -16,6 +16,8 @@ from edgeloom.llm.tables import stored
 
 LEAST_WORDS = 5
 LEAST_SIMILARITY = 0.8
+#: The characters from U+0001 up to the surrogates.
+CODES = 0xD7FF
 #: Pairs of words that key a line. Lines of up to so many words are keyed by all their pairs.
 KEYS = 16
 #: Pairs of words that a line has beyond a less similar one, to find others that have them too.
@@ -24,26 +26,29 @@ REST = 12
 MOST_LETTERS = 16
 
 
-def lines_of(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``doc_id``, ``line`` (from 0), its ``words`` and their ``key``, for lines of LEAST_WORDS words or more."""
+def lines_of(
+    docs: DataFrame, least_words: int = LEAST_WORDS, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """``doc_id``, ``line`` (from 0), its ``words`` and their ``key``, for lines of ``least_words`` words or more."""
     # Cleaned before the text is split, so that the filter below cannot repeat the work.
     plain = F.regexp_replace(F.lower(docs[text_column]), r"[^a-z0-9\n\p{L}\p{N}]+", " ")
     lines = docs.select(docs[id_column].alias("doc_id"), F.posexplode(F.split(plain, "\n")).alias("line", "words"))
     lines = lines.withColumn("words", F.trim("words"))
     spaces = F.length("words") - F.length(F.replace("words", F.lit(" "), F.lit("")))
-    return lines.where(spaces >= LEAST_WORDS - 1).withColumn("key", F.xxhash64("words"))
+    return lines.where((F.col("words") != "") & (spaces >= least_words - 1)).withColumn("key", F.xxhash64("words"))
 
 
 def keyed(lines: DataFrame) -> DataFrame:
     """``doc_id, line, key``, the ``codes`` of the words and the ``keys`` of some word pairs.
 
-    ``codes`` has one character for each word, by its hash, so that words can be aligned as text.
-    The last word makes a pair by itself.
+    ``codes`` has one of CODES characters for each word, by its hash, so that words can be aligned as
+    text. The last word makes a pair by itself. Lines under LEAST_WORDS words have no keys.
     """
     line = ["doc_id", "line", "key"]
     words = lines.select(*line, F.split("words", " ").alias("words"))
     words = words.select(*line, F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"), F.transform("words", F.length).alias("letters"))
-    codes = F.array_join(F.transform("hashes", lambda h: F.char(F.pmod(h, F.lit(255)) + 1)), "")
+    code = lambda h: F.lpad(F.hex(F.pmod(h, F.lit(CODES)) + 1), 4, "0")
+    codes = F.decode(F.unhex(F.array_join(F.transform("hashes", code), "")), "UTF-16BE")
 
     def pair(h: Column, k: Column) -> Column:
         letters = F.get("letters", k) + F.coalesce(F.get("letters", k + 1), F.lit(0))
@@ -51,7 +56,7 @@ def keyed(lines: DataFrame) -> DataFrame:
         return F.call_function("shiftrightunsigned", F.xxhash64(h, F.get("hashes", k + 1)), halvings)
 
     keys = F.slice(F.sort_array(F.array_distinct(F.transform("hashes", pair))), 1, KEYS)
-    return words.select(*line, codes.alias("codes"), keys.alias("keys"))
+    return words.select(*line, codes.alias("codes"), F.when(F.size("hashes") >= LEAST_WORDS, keys).alias("keys"))
 
 
 def are_similar(a: Column, b: Column, least_similarity: float) -> Column:
@@ -71,16 +76,19 @@ def beyond(a: Column, b: Column) -> Column:
     return F.slice(F.sort_array(F.array_except(pairs(a), pairs(b))), 1, REST)
 
 
-def repeated_lines(docs: DataFrame, least_similarity: float = LEAST_SIMILARITY) -> DataFrame:
+def repeated_lines(
+    docs: DataFrame, least_similarity: float = LEAST_SIMILARITY, least_words: int = LEAST_WORDS
+) -> DataFrame:
     """Every line that repeats another one, and the occurrence that stays.
 
     Returns ``doc_id, line`` (from 0) and ``kept_doc_id, kept_line``. The first occurrence by
-    document id and line stays for each connected group of similar lines. Lines under LEAST_WORDS
-    words are never repeats; null and empty texts have no lines; rows of ``docs`` with the same id
+    document id and line stays for each connected group of similar lines. Lines under ``least_words``
+    words are never repeats, and those under LEAST_WORDS words only exact ones; null and empty texts have no lines; rows of ``docs`` with the same id
     and text are taken as one document, a null id as the smallest.
     """
-    occurrences = stored(keyed(lines_of(docs)), "lines")
-    members = occurrences.select(F.explode("keys").alias("bucket"), F.col("key").alias("item")).withColumnRenamed("bucket", "key")
+    occurrences = stored(keyed(lines_of(docs, least_words)), "lines")
+    lines = occurrences.where("keys is not null").dropDuplicates(["key"])
+    members = stored(lines.select(F.explode("keys").alias("bucket"), F.col("key").alias("item")), "line-keys").withColumnRenamed("bucket", "key")
 
     def check(links: DataFrame) -> DataFrame:
         links = stored(links, "line-pairs")
