@@ -15,8 +15,9 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgeloom.operators import catalog, encoder, features, graph, learn, propagate, sampling, selection, split
+from edgeloom.operators import catalog, encoder, encoder_fit, features, graph, learn, propagate, recommend, sampling, selection, similar, split
 from edgeloom.operators.graph import DEFAULT_N_USERS
+from edgeloom.operators.ranking import maybe_broadcast
 from edgeloom.operators.split import DEFAULT_SEED
 from edgeloom.plans import pipeline
 from edgeloom.session import cut_lineage, last_run, new_run
@@ -555,6 +556,18 @@ def train_rating_model(
     return learn.evaluate_model(model, s, f, vectors)
 
 
+def _saved_model(
+    spark: SparkSession, base: str, n_users: int | None, seed: int, model_path: str | None
+) -> learn.RatingModel:
+    """The model at ``model_path``, or the newest saved for this input; fitted first only if there is none."""
+    place = _place("rating_model", base, n_users=n_users, seed=seed)
+    path = model_path or last_run(spark, place)
+    if path is None:
+        train_rating_model(spark, base, n_users, seed)
+        path = last_run(spark, place)
+    return learn.RatingModel.load(spark, path)
+
+
 def rating_predictions(
     spark: SparkSession, base: str, n_users: int | None = DEFAULT_N_USERS, seed: int = DEFAULT_SEED,
     model_path: str | None = None,
@@ -564,18 +577,64 @@ def rating_predictions(
     The model is the one at ``model_path``, or the newest that :func:`train_rating_model` saved for
     this input. It is fitted first only if there is none.
     """
-    place = _place("rating_model", base, n_users=n_users, seed=seed)
-    path = model_path or last_run(spark, place)
-    if path is None:
-        train_rating_model(spark, base, n_users, seed)
-        path = last_run(spark, place)
+    model = _saved_model(spark, base, n_users, seed, model_path)
     s, f = _split_and_stored_feats(spark, base, n_users, seed)
-    pred = learn.predict(learn.RatingModel.load(spark, path), s, f)
+    pred = learn.predict(model, s, f)
     return pred.filter(F.col("split") == split.TEST).select(
         "user_node_id", "movie_node_id", "label", "prediction"
     )
 
 
+def recommend_items(
+    spark: SparkSession, base: str, n_users: int | None = DEFAULT_N_USERS, seed: int = DEFAULT_SEED, k: int = 10,
+    model_path: str | None = None,
+) -> DataFrame:
+    """For every user the k items not rated yet with the highest predicted rating, by a saved model."""
+    model = _saved_model(spark, base, n_users, seed, model_path)
+    s, f = _split_and_stored_feats(spark, base, n_users, seed)
+    users, items = learn.score_parts(model, learn.node_vectors(s, f), f)
+    graph_ = f.graph
+    found = recommend.recommend(users, items, s, graph_.n_users, graph_.n_items, model.intercept, k)
+    titles = tables.scan_movies(spark, base).groupBy("movieId").agg(F.min("title").alias("title"))
+    named = graph_.item_map.join(titles, "movieId", "left")
+    return (
+        found.join(maybe_broadcast(graph_.user_map, graph_.n_users, 16), "user_node_id")
+        .join(maybe_broadcast(named, graph_.n_items, 100), "movie_node_id")
+        .select("userId", "rank", "movieId", "title", "score")
+    )
+
+
+def recommendation_quality(
+    spark: SparkSession, base: str, n_users: int | None = DEFAULT_N_USERS, seed: int = DEFAULT_SEED, k: int = 10,
+    model_path: str | None = None,
+) -> DataFrame:
+    """Precision and recall of k recommended items on the test split, by a saved model and by popularity."""
+    model = _saved_model(spark, base, n_users, seed, model_path)
+    s, f = _split_and_stored_feats(spark, base, n_users, seed)
+    _, items = learn.score_parts(model, learn.node_vectors(s, f), f)
+    train_rows = s.filter(F.col("split") == split.TRAIN).groupBy("movie_node_id").agg(F.count(F.lit(1)).alias("n"))
+    popular = f.graph.item_map.join(train_rows, "movie_node_id", "left").select("movie_node_id", F.coalesce("n", F.lit(0)).alias("n"))
+    orders = {"model": recommend.item_order(items, "s"), "popularity": recommend.item_order(popular, "n")}
+    return recommend.ranking_quality(s, orders, f.graph.n_items, k)
+
+
+def similar_items(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """For every scored item the k items of the most similar tag relevance."""
+    return similar.similar_items(ingest.split_genome_scores(_scores(spark, base)).clean, k)
+
+
+def encoder_fit_rmse(
+    spark: SparkSession, base: str, n_users: int | None = DEFAULT_N_USERS, seed: int = DEFAULT_SEED,
+    steps: int = encoder_fit.STEPS, output: str | None = None,
+) -> DataFrame:
+    """Fit the graph encoder and edge decoder on train edges, save all weights, and report RMSE per split."""
+    s, f = _split_and_stored_feats(spark, base, n_users, seed)
+    model, loss = encoder_fit.fit_encoder(s, f, seed, steps)
+    model.save(output or _store(spark, "encoder", base, n_users=n_users, seed=seed))
+    error = encoder_fit.encoder_error(model, s, f)
+    return error.withColumn("loss", F.when((F.col("split") == split.TRAIN) & (F.col("n") > 0), F.lit(loss)))
+
+
 def als_rmse(
     spark: SparkSession, base: str, n_users: int | None = DEFAULT_N_USERS, seed: int = DEFAULT_SEED
 ) -> DataFrame:

@@ -80,3 +80,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored_copy(df: DataFrame) -> DataFrame:
+    """Like :func:`cut_lineage`, as a parquet table.
+
+    For loops: a checkpoint carries what the optimizer knows of the plan so far, which makes planning
+    slower with every turn.
+    """
+    spark = df.sparkSession
+    path = fresh_folder(spark, "steps")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
