@@ -9,6 +9,7 @@ the shared folder (see :mod:`edgeloom.session`). Later jobs and sessions find th
 from __future__ import annotations
 
 import dataclasses
+import datetime
 import functools
 import hashlib
 
@@ -20,20 +21,21 @@ from edgeloom.operators.graph import DEFAULT_N_USERS
 from edgeloom.operators.ranking import maybe_broadcast
 from edgeloom.operators.split import DEFAULT_SEED
 from edgeloom.plans import pipeline
-from edgeloom.session import cut_lineage, last_run, new_run
+from edgeloom.session import cut_lineage, last_run, new_run, table_state
 from edgeloom.sources import graph_store, ingest, schemas, sinks, tables
 from edgeloom.streaming import ratings_stream
 
 
-def _place(job: str, base: str, **params) -> str:
-    """The name of a job's stored results for an input folder and parameters."""
-    key = repr((base.rstrip("/"), sorted(params.items())))
+def _place(spark: SparkSession, job: str, base: str, **params) -> str:
+    """The name of a job's stored results for an input folder, the state of its tables, and parameters."""
+    state = [table_state(spark, tables.table_path(base, name)) for name in ("ratings", "genome_scores")]
+    key = repr((base.rstrip("/"), state, sorted(params.items())))
     return f"{job}/{hashlib.sha1(key.encode()).hexdigest()[:12]}"
 
 
 def _store(spark: SparkSession, job: str, base: str, **params) -> str:
     """A new folder for one run of ``job``; no run replaces or removes earlier output."""
-    return new_run(spark, _place(job, base, **params))
+    return new_run(spark, _place(spark, job, base, **params))
 
 
 def _ratings(spark, base):
@@ -321,6 +323,27 @@ def prepare_item_features(
     return pipeline.prepare_item_features(_ratings(spark, base), _scores(spark, base), path, n_users, fill)
 
 
+def update_rating_graph(
+    spark: SparkSession, base: str, cutoff: str = "2024-01-01 00:00:00", output: str | None = None
+) -> DataFrame:
+    """Add the ratings from ``cutoff`` (UTC) on to the stored graph of the earlier ones; return all edges.
+
+    The graph of the earlier ratings is found again by its name in any session, and prepared only if
+    there is none. The grown graph is written next to it, so a rerun starts from the same graph.
+    """
+    place = _place(spark, "rating_graph_before", base, cutoff=cutoff)
+    ratings, scores = _ratings(spark, base), _scores(spark, base)
+    since = F.lit(datetime.datetime.fromisoformat(cutoff).replace(tzinfo=datetime.UTC))
+    is_new = F.coalesce(F.col("timestamp") >= since, F.lit(False))
+    path = last_run(spark, place, "unmatched_scores")
+    if path is None:
+        path = new_run(spark, place)
+        pipeline.prepare_rating_graph(ratings.where(~is_new), scores, path, None)
+    grown = output or _store(spark, "rating_graph_grown", base, cutoff=cutoff)
+    pipeline.grow_stored_graph(spark, path, grown, ratings.where(~is_new), ratings.where(is_new), scores)
+    return graph_store.read_graph(spark, grown).edges
+
+
 def resume_from_features(
     spark: SparkSession, base: str, n_users: int | None = DEFAULT_N_USERS, seed: int = DEFAULT_SEED,
     graph_path: str | None = None,
@@ -330,7 +353,7 @@ def resume_from_features(
     The graph is the one at ``graph_path``, or the newest that :func:`prepare_rating_graph` stored
     for this input. It is prepared first only if there is none.
     """
-    place = _place("rating_graph", base, n_users=n_users)
+    place = _place(spark, "rating_graph", base, n_users=n_users)
     path = graph_path or last_run(spark, place, "unmatched_scores")
     if path is None:
         prepare_rating_graph(spark, base, n_users)
@@ -560,7 +583,7 @@ def _saved_model(
     spark: SparkSession, base: str, n_users: int | None, seed: int, model_path: str | None
 ) -> learn.RatingModel:
     """The model at ``model_path``, or the newest saved for this input; fitted first only if there is none."""
-    place = _place("rating_model", base, n_users=n_users, seed=seed)
+    place = _place(spark, "rating_model", base, n_users=n_users, seed=seed)
     path = model_path or last_run(spark, place)
     if path is None:
         train_rating_model(spark, base, n_users, seed)

@@ -67,6 +67,16 @@ def last_run(spark: SparkSession, name: str, written_last: str = "") -> str | No
     return next((r for r in runs if store.exists(path(f"{r}/{written_last}/_SUCCESS"))), None)
 
 
+def table_state(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Name, size and time of change of the files of a table, to notice that it was written again."""
+    sc = spark.sparkContext
+    place = sc._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(sc._jsc.hadoopConfiguration())
+    if not store.exists(place):
+        return []
+    return sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in store.listStatus(place))
+
+
 def _runs(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/').rpartition('/')[0]}/stored/{name}"
 
