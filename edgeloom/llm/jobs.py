@@ -12,7 +12,7 @@ from edgeloom.llm.license_match import known_licenses, match_licenses
 from edgeloom.llm.line_dedup import repeated_lines
 from edgeloom.llm.near_duplicates import near_duplicates
 from edgeloom.llm.packing import pack_documents
-from edgeloom.llm.passage_dedup import repeated_passages, without_passages
+from edgeloom.llm.passage_dedup import repeated_passages, without_passages, write_texts
 from edgeloom.llm.quality import learn_quality, with_quality
 from edgeloom.llm.ranked_search import index_documents, search
 from edgeloom.llm.secret_scan import scan_secrets
@@ -89,8 +89,8 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_document_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of the documents that repeats another one, and the one that stays."""
-    return repeated_lines(read_table(spark, folder, "documents"))
+    """Every line of the documents that repeats another one, however short, and the one that stays."""
+    return repeated_lines(read_table(spark, folder, "documents"), least_words=1)
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,8 +102,9 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's words less the passages of 50 words that earlier documents have, as counts and a checksum."""
-    docs = read_table(spark, folder, "documents")
-    cleaned = without_passages(docs, repeated_passages(docs))
+    texts = fresh_folder(spark, "texts")
+    blocks = write_texts(read_table(spark, folder, "documents"), texts)
+    cleaned = without_passages(blocks, texts, repeated_passages(blocks, texts))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 

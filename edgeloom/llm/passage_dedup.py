@@ -10,6 +10,9 @@ with the pairs of documents that share one.
 
 from __future__ import annotations
 
+import io
+import uuid
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,15 +20,15 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from edgeloom.llm.tables import NO_ID, stored
+from edgeloom.llm.tables import NO_ID, id_and_text, open_store, stored, write_bytes
 from edgeloom.llm.words import MIX, WORD, hash_words, inside, scramble
 
 LEAST_WORDS = 50
 SEED_WORDS = 16
-#: Documents whose words are held as arrays at a time.
-DOCS_AT_ONCE = 500
+#: Characters in a block of texts, from which on it is written.
+BLOCK_CHARACTERS = 8_000_000
 
-ANCHORS = "doc bigint, text_key bigint, anchor bigint, stretch bigint, start int, windows int"
+ANCHORS = "doc bigint, block bigint, position int, anchor bigint, stretch bigint, start int, windows int"
 WINDOWS = "doc bigint, anchor bigint, stretch bigint, offset int, word_window bigint"
 CLEANED = "doc bigint, text string, n_words bigint, n_removed bigint"
 
@@ -63,14 +66,14 @@ def chosen_seeds(seeds: np.ndarray, width: int) -> np.ndarray:
 def find_anchors(words: list[list[str]], least_words: int, seed_words: int) -> tuple[pd.DataFrame, np.ndarray]:
     """The anchors of some documents, in order, and the hashes of all windows of their joined words.
 
-    ``owner`` is the document's position, ``place`` the first window of the stretch in the joined words.
+    ``position`` is the document's, ``place`` the first window of the stretch in the joined words.
     """
     lengths = np.array([len(x) for x in words], "i8")
     hashes = hash_words([w for x in words for w in x])
     windows = hash_runs(hashes, least_words)
     places = np.flatnonzero(inside(lengths, least_words))
     if not len(places):
-        return pd.DataFrame({c: np.zeros(0, "i8") for c in ("owner", "place", "start", "windows", "anchor", "stretch")}), windows
+        return pd.DataFrame({c: np.zeros(0, "i8") for c in ("position", "place", "start", "windows", "anchor", "stretch")}), windows
     seeds = hash_runs(hashes, seed_words)
     seed = chosen_seeds(seeds, least_words - seed_words + 1)[places]
     new = np.ones(len(places), bool)
@@ -84,7 +87,7 @@ def find_anchors(words: list[list[str]], least_words: int, seed_words: int) -> t
     owner = np.repeat(np.arange(len(lengths)), lengths)[places[first]]
     starts = np.cumsum(lengths) - lengths
     found = {
-        "owner": owner,
+        "position": owner,
         "place": places[first],
         "start": places[first] - starts[owner],
         "windows": counts,
@@ -94,39 +97,70 @@ def find_anchors(words: list[list[str]], least_words: int, seed_words: int) -> t
     return pd.DataFrame(found), windows
 
 
-def with_keys(docs: DataFrame) -> DataFrame:
-    """The ``text`` of ``docs``, what orders it (``doc``, the id) and what tells texts of one id apart (``text_key``)."""
-    text = F.coalesce(docs["text"], F.lit(""))
-    return docs.select(
-        text.alias("text"),
-        F.coalesce(docs["doc_id"], F.lit(NO_ID)).cast("bigint").alias("doc"),
-        F.xxhash64(text).alias("text_key"),
-    )
+def write_texts(docs: DataFrame, folder: str) -> DataFrame:
+    """Write the words of all texts to blocks in a new ``folder``, so that no later step moves the texts.
+
+    Returns the ``block`` numbers. A retried task writes blocks of new numbers, and only the returned
+    ones count. Null texts have no words.
+    """
 
+    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        done, ids, texts, held = [], [], [], 0
 
-def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, seed_words: int = SEED_WORDS) -> DataFrame:
-    """The longest passages of ``docs`` whose windows all stand in documents of smaller ids too.
+        def flush() -> None:
+            block, out = uuid.uuid4().int >> 65, io.BytesIO()
+            packed = zlib.compress("\n".join(texts).encode(), 1)
+            np.savez(out, ids=np.array(ids, "i8"), texts=np.frombuffer(packed, "u1"))
+            write_bytes(f"{folder}/{block}", out.getvalue())
+            done.append(block)
 
-    A window is ``least_words`` neighbouring words, compared as they are. Returns ``doc, text_key``
-    (see :func:`with_keys`), ``first_word`` and ``end_word`` (from 0, end exclusive), without
-    overlaps. A null id comes before all others. Repeats within one document, and between rows of
-    the same id, are none. Null and empty texts, and those under ``least_words`` words, have none.
+        for batch in batches:
+            for doc, text in zip(batch["doc"], batch["text"]):
+                ids.append(doc)
+                texts.append(" ".join(WORD.findall(text)))
+                held += len(texts[-1])
+                if held >= BLOCK_CHARACTERS:
+                    flush()
+                    ids, texts, held = [], [], 0
+        if ids:
+            flush()
+        yield pd.DataFrame({"block": np.array(done, "i8")})
+
+    store, path = open_store(folder)
+    store.create_dir(path, recursive=True)
+    texts = id_and_text(docs).select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc"), "text")
+    return stored(texts.mapInPandas(write, "block bigint"), "text-blocks")
+
+
+def load_texts(folder: str, block: int) -> tuple[np.ndarray, list[list[str]]]:
+    """The ids and the words of a block's documents."""
+    store, path = open_store(f"{folder}/{block}")
+    with store.open_input_file(path) as source, np.load(io.BytesIO(source.read())) as arrays:
+        texts = zlib.decompress(arrays["texts"].tobytes()).decode().split("\n")
+        return arrays["ids"], [t.split(" ") if t else [] for t in texts]
+
+
+def repeated_passages(
+    blocks: DataFrame, folder: str, least_words: int = LEAST_WORDS, seed_words: int = SEED_WORDS
+) -> DataFrame:
+    """The longest passages whose windows all stand in documents of smaller ids too.
+
+    ``blocks`` and ``folder`` come from :func:`write_texts`. A window is ``least_words`` neighbouring
+    words, compared as they are. Returns ``block, position`` (of the document there), ``first_word``
+    and ``end_word`` (from 0, end exclusive), without overlaps. A null id comes before all others.
+    Repeats within one document, and between rows of the same id, are none.
     """
-    keyed = with_keys(docs)
 
     def anchors_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for at in range(0, len(batch), DOCS_AT_ONCE):
-                part = batch.iloc[at : at + DOCS_AT_ONCE]
-                found, _ = find_anchors([WORD.findall(t) for t in part["text"]], least_words, seed_words)
-                owner = found["owner"].to_numpy("i8")
-                yield found.assign(doc=part["doc"].to_numpy()[owner], text_key=part["text_key"].to_numpy()[owner])[
-                    ["doc", "text_key", "anchor", "stretch", "start", "windows"]
-                ]
-
-    anchors = stored(keyed.mapInPandas(anchors_of, ANCHORS), "anchors")
+        for block in (b for batch in batches for b in batch["block"]):
+            ids, words = load_texts(folder, block)
+            found, _ = find_anchors(words, least_words, seed_words)
+            yield found.assign(block=block, doc=ids[found["position"].to_numpy("i8")]).drop(columns="place")
+
+    spread = blocks.repartition(max(1, blocks.count()))
+    anchors = stored(spread.mapInPandas(anchors_of, ANCHORS), "anchors")
     # One row for each different stretch, with the first place where it stands.
-    place = F.struct("doc", "text_key", "start", "windows")
+    place = F.struct("doc", "block", "position", "start")
     stretches = stored(
         anchors.groupBy("anchor", "stretch")
         .agg(F.min(place).alias("at"), F.max("doc").alias("last_doc"))
@@ -137,39 +171,20 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, seed_word
         stretches.groupBy("anchor").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).where("a != b").select("anchor"),
         "contested-anchors",
     )
-    places = (
-        stretches.join(contested, "anchor", "left_semi")
-        .groupBy("doc", "text_key")
-        .agg(F.collect_list("start").alias("start"))
-    )
 
-    def windows_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for at in range(0, len(batch), DOCS_AT_ONCE):
-                part = batch.iloc[at : at + DOCS_AT_ONCE]
-                found, windows = find_anchors([WORD.findall(t) for t in part["text"]], least_words, seed_words)
-                asked = pd.DataFrame(
-                    {
-                        "owner": np.repeat(np.arange(len(part)), part["start"].map(len)),
-                        "start": np.concatenate([*part["start"], np.zeros(0)]).astype("i8"),
-                    }
-                )
-                found = found.merge(asked, on=["owner", "start"])
-                n = found["windows"].to_numpy("i8")
-                rows = np.repeat(np.arange(len(found)), n)
-                offset = np.arange(len(rows)) - np.repeat(np.cumsum(n) - n, n)
-                yield pd.DataFrame(
-                    {
-                        "doc": part["doc"].to_numpy()[found["owner"].to_numpy("i8")[rows]],
-                        "anchor": found["anchor"].to_numpy()[rows],
-                        "stretch": found["stretch"].to_numpy()[rows],
-                        "offset": offset,
-                        "word_window": windows[found["place"].to_numpy("i8")[rows] + offset].view("i8"),
-                    }
-                )
-
-    asked_texts = keyed.join(stored(places, "asked-stretches"), ["doc", "text_key"]).select("doc", "text", "start")
-    windows = stored(asked_texts.mapInPandas(windows_of, WINDOWS), "windows")
+    def windows_of(asked: pd.DataFrame) -> pd.DataFrame:
+        _, words = load_texts(folder, asked["block"].iloc[0])
+        positions, at = np.unique(asked["position"], return_inverse=True)
+        found, windows = find_anchors([words[k] for k in positions], least_words, seed_words)
+        found = found.merge(asked.assign(position=at)[["position", "start", "doc"]], on=["position", "start"])
+        n = found["windows"].to_numpy("i8")
+        rows = np.repeat(np.arange(len(found)), n)
+        offset = np.arange(len(rows)) - np.repeat(np.cumsum(n) - n, n)
+        own = found[["doc", "anchor", "stretch"]].iloc[rows]
+        return own.assign(offset=offset, word_window=windows[found["place"].to_numpy("i8")[rows] + offset].view("i8"))
+
+    asked = stretches.join(contested, "anchor", "left_semi").select("block", "position", "start", "doc")
+    windows = stored(asked.groupBy("block").applyInPandas(windows_of, WINDOWS), "windows")
     shared = stored(
         windows.groupBy("anchor", "word_window")
         .agg(F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc"))
@@ -190,44 +205,36 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, seed_word
     whole = F.array(F.struct(F.col("start").alias("a"), (F.col("start") + F.col("windows")).alias("b")))
     single = F.transform("offsets", lambda k: F.struct((F.col("start") + k).alias("a"), (F.col("start") + k + 1).alias("b")))
     runs = anchors.join(known, ["anchor", "stretch"]).select(
-        "doc", "text_key", F.explode(F.when(F.col("doc") > F.col("first_doc"), whole).otherwise(single)).alias("run")
+        "block", "position", F.explode(F.when(F.col("doc") > F.col("first_doc"), whole).otherwise(single)).alias("run")
     )
-    spans = runs.select("doc", "text_key", "run.a", (F.col("run.b") + least_words - 1).alias("b")).distinct()
-    return joined_spans(spans)
+    return joined_spans(runs.select("block", "position", "run.a", (F.col("run.b") + least_words - 1).alias("b")))
 
 
 def joined_spans(spans: DataFrame) -> DataFrame:
-    """Spans ``a`` to ``b`` of each text, put together where they touch or overlap."""
-    text = Window.partitionBy("doc", "text_key").orderBy("a", "b")
+    """Spans ``a`` to ``b`` of each document, put together where they touch or overlap."""
+    text = Window.partitionBy("block", "position").orderBy("a", "b")
     before = F.max("b").over(text.rowsBetween(Window.unboundedPreceding, -1))
     numbered = spans.withColumn("new", (before.isNull() | (F.col("a") > before)).cast("int"))
     numbered = numbered.withColumn("passage", F.sum("new").over(text.rowsBetween(Window.unboundedPreceding, 0)))
-    joined = numbered.groupBy("doc", "text_key", "passage").agg(F.min("a").alias("first_word"), F.max("b").alias("end_word"))
+    joined = numbered.groupBy("block", "position", "passage").agg(F.min("a").alias("first_word"), F.max("b").alias("end_word"))
     return joined.drop("passage")
 
 
-def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
+def without_passages(blocks: DataFrame, folder: str, passages: DataFrame) -> DataFrame:
     """The words of every document that no passage covers.
 
     Returns ``doc_id``, ``text`` (the words left, joined by one space), ``n_words`` (of the whole
-    text) and ``n_removed``, one row for each row of ``docs``. A null text has no words.
+    text) and ``n_removed``, one row for each row that was written.
     """
-    lists = passages.groupBy("doc", "text_key").agg(F.collect_list(F.struct("first_word", "end_word")).alias("p"))
-    lists = lists.select("doc", "text_key", F.col("p.first_word").alias("first"), F.col("p.end_word").alias("end"))
-    both = with_keys(docs).join(stored(lists, "passages"), ["doc", "text_key"], "left")
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts, counts, removed = [], [], []
-            for text, first, end in zip(batch["text"], batch["first"], batch["end"]):
-                words = WORD.findall(text)
-                counts.append(len(words))
-                if first is not None:
-                    for a, b in sorted(zip(first, end), reverse=True):
-                        del words[a:b]
-                removed.append(counts[-1] - len(words))
-                texts.append(" ".join(words))
-            yield pd.DataFrame({"doc": batch["doc"], "text": texts, "n_words": counts, "n_removed": removed})
-
-    cleaned = both.select("doc", "text", "first", "end").mapInPandas(cut, CLEANED)
+    def cut(written: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+        ids, words = load_texts(folder, written["block"].iloc[0])
+        counts = np.array([len(x) for x in words], "i8")
+        # From the end of each text, so that earlier places stay right.
+        for row in found.sort_values("first_word", ascending=False).itertuples():
+            del words[row.position][row.first_word : row.end_word]
+        left = np.array([len(x) for x in words], "i8")
+        return pd.DataFrame({"doc": ids, "text": [" ".join(x) for x in words], "n_words": counts, "n_removed": counts - left})
+
+    cleaned = blocks.groupBy("block").cogroup(passages.groupBy("block")).applyInPandas(cut, CLEANED)
     return cleaned.select(F.nullif("doc", F.lit(NO_ID)).alias("doc_id"), "text", "n_words", "n_removed")

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 
-from edgeloom.llm.passage_dedup import hash_runs, repeated_passages, without_passages
+from edgeloom.llm.passage_dedup import hash_runs, repeated_passages, without_passages, write_texts
 from edgeloom.llm.words import WORD
+from edgeloom.session import fresh_folder
 
 RANDOM = np.random.default_rng(11)
 
@@ -35,7 +36,9 @@ def made_up(n: int, words: int = 3000) -> str:
 
 def found(spark, rows: list[tuple], length: int, seed: int) -> list[tuple]:
     docs = spark.createDataFrame([(*r, "x", 3) for r in rows], "doc_id bigint, text string, anchor string, start int")
-    cleaned = without_passages(docs, repeated_passages(docs, length, seed)).collect()
+    texts = fresh_folder(spark, "texts")
+    blocks = write_texts(docs, texts)
+    cleaned = without_passages(blocks, texts, repeated_passages(blocks, texts, length, seed)).collect()
     assert all(r.n_removed == r.n_words - len(WORD.findall(r.text)) for r in cleaned)
     return [(r.doc_id, r.n_words, r.text) for r in cleaned]
 
