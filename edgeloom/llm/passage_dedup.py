@@ -157,7 +157,8 @@ def repeated_passages(
             found, _ = find_anchors(words, least_words, seed_words)
             yield found.assign(block=block, doc=ids[found["position"].to_numpy("i8")]).drop(columns="place")
 
-    spread = blocks.repartition(max(1, blocks.count()))
+    n_blocks = max(1, blocks.count())
+    spread = blocks.repartition(n_blocks)
     anchors = stored(spread.mapInPandas(anchors_of, ANCHORS), "anchors")
     # One row for each different stretch, with the first place where it stands.
     place = F.struct("doc", "block", "position", "start")
@@ -184,7 +185,7 @@ def repeated_passages(
         return own.assign(offset=offset, word_window=windows[found["place"].to_numpy("i8")[rows] + offset].view("i8"))
 
     asked = stretches.join(contested, "anchor", "left_semi").select("block", "position", "start", "doc")
-    windows = stored(asked.groupBy("block").applyInPandas(windows_of, WINDOWS), "windows")
+    windows = stored(asked.repartition(n_blocks, "block").groupBy("block").applyInPandas(windows_of, WINDOWS), "windows")
     shared = stored(
         windows.groupBy("anchor", "word_window")
         .agg(F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc"))
@@ -236,5 +237,8 @@ def without_passages(blocks: DataFrame, folder: str, passages: DataFrame) -> Dat
         left = np.array([len(x) for x in words], "i8")
         return pd.DataFrame({"doc": ids, "text": [" ".join(x) for x in words], "n_words": counts, "n_removed": counts - left})
 
-    cleaned = blocks.groupBy("block").cogroup(passages.groupBy("block")).applyInPandas(cut, CLEANED)
+    # The rows are few and small, the work on a block is not: its partitions must not be put together.
+    n_blocks = max(1, blocks.count())
+    written, found = (x.repartition(n_blocks, "block").groupBy("block") for x in (blocks, passages))
+    cleaned = written.cogroup(found).applyInPandas(cut, CLEANED)
     return cleaned.select(F.nullif("doc", F.lit(NO_ID)).alias("doc_id"), "text", "n_words", "n_removed")
