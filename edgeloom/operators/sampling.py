@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from edgeloom.functions.columns import hash_long
 from edgeloom.operators.ranking import global_rank, maybe_broadcast
+from edgeloom.session import cut_lineage
 
 DEFAULT_BATCH_SIZE = 512
 DEFAULT_SAMPLE_BATCH_SIZE = 100
@@ -121,6 +122,25 @@ def batch_remap(khop: DataFrame) -> DataFrame:
     )
 
 
+def training_batches(train: DataFrame, batches: DataFrame) -> DataFrame:
+    """Every batch's train rows with batch-local ids, as a model takes them.
+
+    A batch holds the rows of ``train`` (repeats kept) whose item has a row by one of the batch's seeds.
+    Returns ``batch_id``, both node ids, both local ids, ``label``, and ``is_seed``: whether the user is a
+    seed of that batch.
+    """
+    items = graph_pairs(train).join(batches, USER_KEY).select("batch_id", ITEM_KEY).distinct()
+    rows = cut_lineage(items.join(train.select(USER_KEY, ITEM_KEY, "label"), ITEM_KEY))
+    ids = cut_lineage(batch_remap(rows))
+    for node_type, key, name in (("user", USER_KEY, "user_local_id"), ("movie", ITEM_KEY, "movie_local_id")):
+        local = ids.filter(F.col("node_type") == node_type)
+        rows = rows.join(local.select("batch_id", F.col("node_id").alias(key), F.col("local_id").alias(name)), ["batch_id", key])
+    seeds = batches.select(USER_KEY, "batch_id", F.lit(True).alias("is_seed"))
+    return rows.join(seeds, [USER_KEY, "batch_id"], "left").select(
+        "batch_id", USER_KEY, ITEM_KEY, "user_local_id", "movie_local_id", "label", F.coalesce("is_seed", F.lit(False)).alias("is_seed")
+    )
+
+
 def batch_inspect(pairs: DataFrame, batches: DataFrame, batch: int = 0) -> DataFrame:
     """Edges of one batch's full two-hop neighbourhood with is_seed for the batch's own seeds."""
     seeds = batches.filter(F.col("batch_id") == F.lit(batch)).select(USER_KEY)

@@ -503,6 +503,19 @@ def batch_remap(
     return sampling.batch_remap(sampling.khop_batch_edges(pairs, batches))
 
 
+def training_batches(
+    spark: SparkSession, base: str, n_users: int | None = DEFAULT_N_USERS, seed: int = DEFAULT_SEED,
+    batch_size: int = sampling.DEFAULT_BATCH_SIZE, output: str | None = None,
+) -> DataFrame:
+    """Store the train edges as batches that can be loaded alone, with local ids and item vectors; return all."""
+    s, f = _split_and_stored_feats(spark, base, n_users, seed)
+    batches = sampling.seed_batches(split.seed_nodes(s, split.TRAIN), batch_size)
+    found = sampling.training_batches(s.filter(F.col("split") == split.TRAIN), batches)
+    path = output or _store(spark, "training_batches", base, n_users=n_users, seed=seed, batch_size=batch_size)
+    graph_store.write_batches(found, features.feature_vectors(f), path)
+    return spark.read.schema(found.schema).parquet(f"{path}/edges").select(found.columns)
+
+
 def batch_inspect(
     spark: SparkSession, base: str, n_users: int | None = DEFAULT_N_USERS,
     batch_size: int = sampling.DEFAULT_BATCH_SIZE, batch: int = 0,
