@@ -32,13 +32,23 @@ SPELLINGS = {
 COPYRIGHT_LINE = r"(?m)^[^\p{L}\n]*(copyright\b[^\n]*\d{4}|copyright ?\(c\)|©|\(c\) ?\d{4})[^\n]*$"
 
 
-def canonical_text(text: Column) -> Column:
-    """Lower case, without copyright lines, one space for each run of other characters, one spelling."""
-    words = F.regexp_replace(F.regexp_replace(F.lower(text), COPYRIGHT_LINE, " "), r"[^\p{L}\p{N}]+", " ")
-    words = F.concat(F.lit(" "), words)
+def plain_text(text: Column) -> Column:
+    """Lower case, without copyright lines, one space for each run of other characters within a line."""
+    return F.regexp_replace(F.regexp_replace(F.lower(text), COPYRIGHT_LINE, " "), r"[^\p{L}\p{N}\n]+", " ")
+
+
+def one_spelling(plain: Column) -> Column:
+    """Lines of :func:`plain_text` with a single spelling of each word, and spaces around some lines."""
+    words = F.concat(F.lit(" "), F.replace(plain, F.lit("\n"), F.lit("\n ")))
     for other, kept in SPELLINGS.items():
         words = F.replace(words, F.lit(f" {other}"), F.lit(f" {kept}"))
-    return F.trim(words)
+    return words
+
+
+def as_one_line(plain: Column) -> Column:
+    """The words of all lines of :func:`plain_text`, one space apart, in a single spelling."""
+    lines = F.array_remove(F.transform(F.split(plain, "\n"), lambda line: F.trim(line)), "")
+    return F.trim(one_spelling(F.array_join(lines, " ")))
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
@@ -59,15 +69,17 @@ def match_licenses(
     """
     digest = F.sha2(F.col("canonical"), 256).alias("digest")
     digests = (
-        known.select("license_id", canonical_text(F.col("text")).alias("canonical"))
+        known.select("license_id", as_one_line(plain_text(F.col("text"))).alias("canonical"))
         .where("canonical != ''")
         .groupBy(digest)
         .agg(F.min("license_id").alias("license_id"))
     )
-    text = docs[text_column]
-    parts = F.when(F.instr(text, "\n") > 0, F.concat(F.array(text), F.split(text, "\n"))).otherwise(F.array(text))
-    rows = docs.select(docs[id_column].alias("doc_id"), F.posexplode(parts).alias("line", "part"))
-    found = rows.select("doc_id", "line", canonical_text(F.col("part")).alias("canonical")).where("canonical != ''")
+    # The text is cleaned once, for its lines and for the whole.
+    texts = docs.select(docs[id_column].alias("doc_id"), plain_text(docs[text_column]).alias("plain"))
+    whole = F.array(as_one_line(F.col("plain")))
+    parts = F.when(F.instr("plain", "\n") > 0, F.concat(whole, F.split(one_spelling(F.col("plain")), "\n"))).otherwise(whole)
+    rows = texts.select("doc_id", F.posexplode(parts).alias("line", "part"))
+    found = rows.select("doc_id", "line", F.trim("part").alias("canonical")).where("canonical != ''")
     return found.select("doc_id", "line", digest).join(digests, "digest").select(
         "doc_id", "line", "license_id", "digest"
     )
