@@ -36,6 +36,25 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+class Turns:
+    """A stored table that grows by a part each turn of a loop, so that plans stay as short as in the first turn."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.path = spark, fresh_folder(spark, name)
+        self.turns, self.schema = 0, None
+
+    def add(self, df: DataFrame) -> DataFrame:
+        """Store the rows of one turn and read them back."""
+        part = f"{self.path}/turn={self.turns}"
+        df.write.parquet(part)
+        self.turns, self.schema = self.turns + 1, df.schema
+        return self.spark.read.schema(df.schema).parquet(part)
+
+    def all(self) -> DataFrame:
+        """The rows of all turns so far."""
+        return self.spark.read.schema(self.schema).option("recursiveFileLookup", "true").parquet(self.path)
+
+
 def open_store(uri: str) -> tuple[fs.FileSystem, str]:
     """File system and path of a URI or of an absolute local path."""
     if uri.startswith("file:/") and not uri.startswith("file://"):
