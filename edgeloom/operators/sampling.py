@@ -1,15 +1,16 @@
 """Seed batches and k-hop neighbourhoods of user batches, full or with fan-out limits.
 
 All sampling is keyed by ``batch_id``: a hop joins the batch's frontier with the distinct graph
-pairs, so the work is per batch and node, never per seed path. Fan-out draws rank neighbours by
-a seeded md5 of (batch, hop, node, neighbour) and keep ``row_number() <= limit``; Catalyst turns
-that filter into a map-side ``WindowGroupLimit``, so a hub sends at most ``limit`` rows per map
-task to its window.
+pairs, so the work is per batch and node, never per seed path. Fan-out draws choose seeded
+positions in each node's list of neighbours and look only those up, so that a hub costs no more
+than any other node.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.functions.columns import hash_long
@@ -64,6 +65,20 @@ def khop_batch_sizes(khop: DataFrame, batches: DataFrame) -> DataFrame:
     )
 
 
+def draw_positions(n: Column, size: Column, draw: Callable[[Column], Column]) -> Column:
+    """``n`` different positions from 0 to ``size`` - 1, every such set as likely; ``n`` is from 1 to ``size``.
+
+    ``draw`` gives a pseudo-random whole number for each k. Position k, from ``size - n`` on, adds a
+    random one up to k, or k itself where that one is chosen already.
+    """
+
+    def add(chosen: Column, k: Column) -> Column:
+        position = F.pmod(draw(k), k + 1)
+        return F.array_append(chosen, F.when(F.array_contains(chosen, position), k).otherwise(position))
+
+    return F.aggregate(F.sequence(size - n, size - 1), F.array().cast("array<bigint>"), add)
+
+
 def fanout_sample(
     pairs: DataFrame,
     batches: DataFrame,
@@ -72,6 +87,8 @@ def fanout_sample(
 ) -> DataFrame:
     """Hop-by-hop sample without replacement: each frontier node draws min(limit, degree) pairs.
 
+    The pairs are numbered in the order of the drawing node, so a node's neighbours are a range of
+    numbers, and the drawn ones are found by a join on the number.
     Hop 1 starts from the seed users; the frontier of hop h+1 is the nodes first reached at hop
     h. Output: batch_id, hop, user_node_id, movie_node_id.
     """
@@ -80,19 +97,25 @@ def fanout_sample(
     frontier = batches.select("batch_id", F.col(USER_KEY).alias("node"))
     frontier_type = "user"
     visited = {"user": frontier, "movie": None}
+    numbered = {}
     out = None
     for hop in range(1, hops + 1):
         limits = fan.get(frontier_type, [])
         limit = limits[hop - 1] if hop - 1 < len(limits) else 0
         own, nbr = (USER_KEY, ITEM_KEY) if frontier_type == "user" else (ITEM_KEY, USER_KEY)
-        cand = frontier.join(pairs.withColumnRenamed(own, "node"), "node")
-        draw = hash_long(seed, F.col("batch_id"), F.lit(hop), F.col("node"), F.col(nbr))
-        order = Window.partitionBy("batch_id", "node").orderBy(draw, F.col(nbr))
-        picked = (
-            cand.withColumn("_rn", F.row_number().over(order))
-            .filter(F.col("_rn") <= F.lit(limit))
-            .select("batch_id", F.lit(hop).alias("hop"), F.col("node").alias(own), nbr)
+        if own not in numbered:
+            numbered[own] = global_rank(pairs.select(own, nbr), [own, nbr], "_number").df
+        lists = numbered[own].groupBy(F.col(own).alias("node")).agg(
+            F.min("_number").alias("_first"), F.count(F.lit(1)).alias("_degree")
+        )
+        draw = lambda k: hash_long(seed, F.col("batch_id"), F.lit(hop), F.col("node"), k)
+        positions = draw_positions(F.least(F.lit(limit), F.col("_degree")), F.col("_degree"), draw)
+        drawn = frontier.filter(F.lit(limit > 0)).join(lists, "node").select(
+            "batch_id", "_first", F.explode(positions).alias("_position")
         )
+        picked = drawn.select("batch_id", (F.col("_first") + F.col("_position")).alias("_number")).join(
+            numbered[own], "_number"
+        ).select("batch_id", F.lit(hop).alias("hop"), own, nbr)
         rows = picked.select("batch_id", "hop", USER_KEY, ITEM_KEY)
         out = rows if out is None else out.unionByName(rows)
         reached_type = "movie" if frontier_type == "user" else "user"

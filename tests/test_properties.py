@@ -116,6 +116,16 @@ def test_fanout_sample_counts(edges):
     assert sample.exceptAll(again).count() == 0
 
 
+def test_drawn_positions_are_different_and_even(spark):
+    n, size = F.col("id") % 5 + 1, F.lit(5).cast("long")
+    draw = lambda k: F.abs(F.xxhash64("id", k))
+    drawn = [r.p for r in spark.range(20_000).select(sampling.draw_positions(n, size, draw).alias("p")).collect()]
+    assert all(len(set(p)) == k % 5 + 1 and set(p) <= set(range(5)) for k, p in enumerate(drawn))
+    for count in (1, 2, 3, 4):  # of 4,000 draws each position is in a share of count / 5
+        hits = [sum(place in p for p in drawn if len(p) == count) for place in range(5)]
+        assert all(abs(h - 800 * count) < 150 for h in hits)
+
+
 def test_batches_and_remap(edges):
     seeds = edges.select("user_node_id").distinct()
     batches = sampling.seed_batches(seeds, 16)
