@@ -189,3 +189,12 @@ def test_neighbour_mean_of_split_hubs_equals_whole_sum(spark, monkeypatch):
     monkeypatch.setattr(propagate, "HOT_PAIRS", 0)
     monkeypatch.setattr(propagate, "SALT_BUCKETS", 3)
     assert _neighbour_means(spark) == {0: [1.25, 2.0], 1: [1.0, 0.0], 2: [0.0, 0.0]}
+
+
+def test_neighbour_mean_sends_no_vector_for_each_pair(spark, capsys):
+    pairs = spark.createDataFrame([(0, 0, 1), (0, 1, 2)], "user_node_id long, movie_node_id long, c long")
+    vectors = spark.createDataFrame([(0, [1.0]), (1, [2.0])], "movie_node_id long, x array<double>")
+    propagate.neighbour_mean(pairs, vectors, 2, 1, "user").explain()
+    above, _, below = capsys.readouterr().out.partition("MapInArrow")
+    # Vectors are joined to lists of pairs, and nothing is shuffled after they are summed.
+    assert "collect_list" in below and "Exchange" not in above
