@@ -45,3 +45,9 @@ def test_decoder_scores(spark, feats):
     for r in found:
         both = np.concatenate([z["user", r.user_node_id], z["movie", r.movie_node_id]])
         assert r.score == pytest.approx(float((np.maximum(both @ w1 + b1, 0) @ w2 + b2)[0]))
+
+
+def test_edge_features_are_not_shuffled_once_put_together(feats, capsys):
+    propagate.edge_features(feats.graph.edges, feats, features.feature_vectors(feats)).explain()
+    above, found, _ = capsys.readouterr().out.partition("MapInArrow")
+    assert found and "Exchange" not in above
