@@ -198,3 +198,33 @@ def test_neighbour_mean_sends_no_vector_for_each_pair(spark, capsys):
     above, _, below = capsys.readouterr().out.partition("MapInArrow")
     # Vectors are joined to lists of pairs, and nothing is shuffled after they are summed.
     assert "collect_list" in below and "Exchange" not in above
+
+
+def test_bytes_sent_for_neighbour_means_grow_slower_than_pairs_times_vectors():
+    def sent(scale):
+        items, pairs = 60_000 * scale, 10_000_000 * scale
+        groups, slices = propagate.groups_and_slices(50_000, pairs, items, 1_100)
+        assert groups * slices >= pairs // propagate.GROUP_PAIRS
+        return groups * items * 1_100 * 8 + slices * pairs * propagate.PAIR_BYTES
+
+    assert sent(6) < 6**1.6 * sent(1)
+    assert sent(6) < 50e9
+
+
+@pytest.mark.parametrize("hot_pairs", [0, 100])
+def test_neighbour_mean_of_sliced_vectors_equals_plain_mean(spark, monkeypatch, hot_pairs):
+    monkeypatch.setattr(propagate, "HOT_PAIRS", hot_pairs)
+    monkeypatch.setattr(propagate, "groups_and_slices", lambda *sizes: (2, 3))
+    pairs = [(u, m, 1 + (u + m) % 2) for u in range(6) for m in range(5) if (u * m) % 3 != 1]
+    vectors = {m: [float(m * 10 + k) for k in range(7)] for m in range(4)}
+    found = propagate.neighbour_mean(
+        spark.createDataFrame(pairs, "user_node_id long, movie_node_id long, c long"),
+        spark.createDataFrame(list(vectors.items()), "movie_node_id long, x array<double>"),
+        5, 7, propagate.USER,
+    )
+    rows = {r.user_node_id: r.x for r in found.collect()}
+    assert set(rows) == set(range(6))
+    for user, x in rows.items():
+        own = [(m, c) for u, m, c in pairs if u == user]
+        total = sum(c for _, c in own)
+        assert x == pytest.approx([sum(c * vectors[m][k] for m, c in own if m in vectors) / total for k in range(7)])
